@@ -127,15 +127,17 @@ def load_wholesale_tables(spark, tables_dir):
 def invoice_sales_fact(spark, tables_dir):
     """Writes the invoiced-sales fact table partitioned by month and returns it."""
     out = new_run_dir(spark, "invoice-sales-fact")
-    facts.write_by_month(facts.invoice_sales_fact(_t(spark, tables_dir)), out, "invoice_month")
-    return spark.read.parquet(out)
+    built = facts.invoice_sales_fact(_t(spark, tables_dir))
+    facts.write_by_month(built, out, "invoice_month")
+    return spark.read.parquet(out).select(*built.columns)
 
 
 def order_sales_fact(spark, tables_dir):
     """Writes the ordered-sales fact table partitioned by month and returns it."""
     out = new_run_dir(spark, "order-sales-fact")
-    facts.write_by_month(facts.order_sales_fact(_t(spark, tables_dir)), out, "order_month")
-    return spark.read.parquet(out)
+    built = facts.order_sales_fact(_t(spark, tables_dir))
+    facts.write_by_month(built, out, "order_month")
+    return spark.read.parquet(out).select(*built.columns)
 
 
 def invoice_totals(spark, tables_dir):

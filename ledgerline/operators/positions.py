@@ -39,17 +39,31 @@ def global_position(df: DataFrame, bucket_cols: Sequence[str], order_within: Seq
     return out.drop("_before")
 
 
-def neighbour(df: DataFrame, position_col: str, offset: int, value_col: str, out_col: str) -> DataFrame:
-    """``value_col`` of the row ``offset`` places away in position order, null if none."""
-    other = df.select((F.col(position_col) - F.lit(offset)).alias("_pos"), F.col(value_col).alias(out_col))
-    return (df.join(other, df[position_col] == other["_pos"], "left").drop("_pos"))
+def neighbours(df: DataFrame, position_col: str, wanted: dict[str, tuple[int, str]]) -> DataFrame:
+    """Add values of rows a fixed number of places away in position order.
 
-
-def neighbour_exists(df: DataFrame, position_col: str, offset: int, out_col: str) -> DataFrame:
-    """Whether a row exists ``offset`` places away (to tell a missing row from a null value)."""
-    other = df.select((F.col(position_col) - F.lit(offset)).alias("_pos"), F.lit(True).alias(out_col))
-    joined = df.join(other, df[position_col] == other["_pos"], "left").drop("_pos")
-    return joined.withColumn(out_col, F.coalesce(F.col(out_col), F.lit(False)))
+    ``wanted`` maps an output column to (offset, source column); offset 1 is
+    the next row, -1 the previous one.  Every row sends its values to the
+    positions that need them, one aggregation gathers them per position and
+    one equi-join attaches them, whatever the number of offsets.  For each
+    output column a boolean ``<out>_found`` tells a missing row from a null
+    value.
+    """
+    sends = [F.struct((F.col(position_col) - F.lit(offset)).alias("_pos"), F.lit(i).alias("_slot"),
+                      F.col(src).cast("string").alias("_value"))
+             for i, (offset, src) in enumerate(wanted.values())]
+    sent = df.select(F.explode(F.array(*sends)).alias("_s")).select("_s.*")
+    types = {out: df.schema[src].dataType for out, (_, src) in wanted.items()}
+    gathered = sent.groupBy("_pos").agg(*[
+        agg
+        for i, out in enumerate(wanted)
+        for agg in (F.max(F.when(F.col("_slot") == i, F.col("_value"))).alias(out),
+                    F.max(F.col("_slot") == i).alias(f"{out}_found"))])
+    joined = df.join(gathered, df[position_col] == gathered["_pos"], "left").drop("_pos")
+    return joined.select(
+        *[c for c in df.columns],
+        *[F.col(out).cast(types[out]).alias(out) for out in wanted],
+        *[F.coalesce(F.col(f"{out}_found"), F.lit(False)).alias(f"{out}_found") for out in wanted])
 
 
 def tile(position: Column, rows: Column, tiles: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import contains_ci, starts_with_ci
-from ledgerline.operators.positions import global_position, neighbour, neighbour_exists, tile
+from ledgerline.operators.positions import global_position, neighbours, tile
 from ledgerline.operators.reshape import unpivot_non_null
 from ledgerline.sources import Tables
 
@@ -58,10 +58,11 @@ def item_window_profile(t: Tables, tiles: int = 30) -> DataFrame:
     letter_counts = items.groupBy("letter").agg(F.count(F.lit(1)).alias("letter_count"))
     by_name = by_name.join(letter_counts, by_name["letter"].eqNullSafe(letter_counts["letter"]), "inner") \
         .drop(letter_counts["letter"])
-    by_name = neighbour(by_name, "name_pos", 1, "stock_item_id", "next_item_id")
-    by_name = neighbour(by_name, "name_pos", -1, "stock_item_id", "prev_item_id")
-    by_name = neighbour(by_name, "name_pos", -2, "stock_item_name", "_prev2_name")
-    by_name = neighbour_exists(by_name, "name_pos", -2, "_has_prev2")
+    by_name = neighbours(by_name, "name_pos", {
+        "next_item_id": (1, "stock_item_id"),
+        "prev_item_id": (-1, "stock_item_id"),
+        "_prev2_name": (-2, "stock_item_name"),
+    })
     by_weight = global_position(items.select("stock_item_id", "typical_weight_per_unit"),
                                 ["typical_weight_per_unit"], [F.col("stock_item_id")], out_col="weight_pos")
     out = by_name.join(by_weight.select("stock_item_id", "weight_pos"), "stock_item_id", "inner")
@@ -71,7 +72,7 @@ def item_window_profile(t: Tables, tiles: int = 30) -> DataFrame:
         total.alias("total_count"),
         F.col("letter_count").cast("bigint").alias("letter_count"),
         "next_item_id", "prev_item_id",
-        F.when(F.col("_has_prev2"), F.col("_prev2_name")).otherwise(F.lit("No items")).alias("prev2_item_name"),
+        F.when(F.col("_prev2_name_found"), F.col("_prev2_name")).otherwise(F.lit("No items")).alias("prev2_item_name"),
         tile(F.col("weight_pos"), total, tiles).alias("weight_group"),
     )
 

@@ -75,30 +75,27 @@ def key_conflicts(t: Tables) -> DataFrame:
 def column_null_profile(t: Tables) -> DataFrame:
     """Rows, nulls and distinct non-null values of every declared column of the twelve tables.
 
-    Row and null counts come from one aggregation per table.  Distinct values
-    are counted per column, reading only that column and removing repeats
-    before the shuffle, instead of one aggregation expanding each row once
-    per column.  Text compares byte for byte.
+    Each table is read once and every cell becomes a (table, column, value)
+    row, with the value as text (a one-to-one rendering within a column's
+    type, so text compares byte for byte).  A first aggregation per
+    (table, column, value) removes repeats before the shuffle; a second,
+    small one per (table, column) counts rows, nulls and distinct values.
+    This is one pass and two aggregations for all tables, instead of one job
+    per column.
     """
-    parts = []
+    cells = []
     for table in TABLE_NAMES:
-        df = t[table]
         columns = [f.name for f in SCHEMAS[table].fields]
-        counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                        *[F.count(F.col(c)).alias(f"_nn_{i}") for i, c in enumerate(columns)])
-        nulls = counts.select(F.lit(table).alias("table_name"), F.col("_rows").alias("rows"), F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_nn_{i}").alias("non_null"))
-                      for i, c in enumerate(columns)])).alias("_c"))
-        nulls = nulls.select("table_name", "_c.column_name", "rows",
-                             (F.col("rows") - F.col("_c.non_null")).alias("nulls"))
-        distincts = reduce(DataFrame.unionByName, [
-            df.select(c).where(F.col(c).isNotNull()).distinct()
-              .agg(F.count(F.lit(1)).alias("distinct_values"))
-              .select(F.lit(c).alias("column_name"), "distinct_values")
-            for c in columns])
-        parts.append(nulls.join(F.broadcast(distincts), "column_name", "inner")
-                     .select("table_name", "column_name", "rows", "nulls", "distinct_values"))
-    return reduce(DataFrame.unionByName, parts)
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                          for c in columns])
+        cells.append(t[table].select(F.lit(table).alias("table_name"), F.explode(pairs).alias("_cell"))
+                     .select("table_name", "_cell.column_name", "_cell.value"))
+    values = reduce(DataFrame.unionByName, cells) \
+        .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_copies"))
+    return values.groupBy("table_name", "column_name").agg(
+        F.sum("_copies").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_copies"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.count("value").alias("distinct_values"))
 
 
 def late_arrivals(t: Tables) -> DataFrame:
