@@ -145,3 +145,54 @@ def invoice_totals(spark, tables_dir):
     out = new_run_dir(spark, "invoice-totals")
     facts.write_table(facts.invoice_totals(_t(spark, tables_dir)), out)
     return spark.read.parquet(out)
+
+
+# streams: each job runs its stream over the table's files until caught up,
+# in a fresh folder, and returns the upserted result table.
+def _run_stream(spark, name, updates, keys, finish):
+    from ledgerline.streaming.aggregates import StreamResult, read_result, run_upsert
+    base = new_run_dir(spark, name)
+    result = StreamResult(checkpoint=f"{base}/checkpoint", table=f"{base}/table", keys=keys)
+    run_upsert(updates, result).awaitTermination()
+    return finish(read_result(spark, result, updates))
+
+
+def invoice_revenue_stream(spark, tables_dir):
+    """Streams invoice lines into monthly revenue (each line id once) and returns the month table."""
+    from ledgerline.streaming import aggregates
+    from ledgerline.streaming.sources import table_stream
+    updates = aggregates.invoice_revenue_updates(table_stream(spark, tables_dir, "invoice_lines"),
+                                                 _t(spark, tables_dir).invoices)
+    return _run_stream(spark, "invoice-revenue-stream", updates, ["month_start"],
+                       aggregates.invoice_revenue_table)
+
+
+def customer_balance_stream(spark, tables_dir):
+    """Streams customer transactions into per-customer balances and returns the balance table."""
+    from ledgerline.streaming import aggregates
+    from ledgerline.streaming.sources import table_stream
+    updates = aggregates.customer_balance_updates(table_stream(spark, tables_dir, "customer_transactions"))
+    return _run_stream(spark, "customer-balance-stream", updates, ["customer_id"],
+                       aggregates.customer_balance_table)
+
+
+def item_units_stream(spark, tables_dir):
+    """Streams order lines into units per order month and item and returns the result table."""
+    from ledgerline.streaming import aggregates
+    from ledgerline.streaming.sources import table_stream
+    updates = aggregates.item_units_updates(table_stream(spark, tables_dir, "order_lines"),
+                                            _t(spark, tables_dir).sales_orders)
+    return _run_stream(spark, "item-units-stream", updates, ["month_start", "stock_item_id"],
+                       aggregates.item_units_table)
+
+
+def invoice_revenue_stream_watermarked(spark, tables_dir, lateness_days: int = 31):
+    """Streams monthly revenue, closing each month 31 days after it ends; late lines are set aside."""
+    from ledgerline.streaming import lateness
+    from ledgerline.streaming.sources import table_stream
+    base = new_run_dir(spark, "invoice-revenue-watermarked")
+    classified = lateness.classify_lines(table_stream(spark, tables_dir, "invoice_lines"),
+                                         _t(spark, tables_dir).invoices, lateness_days)
+    lateness.run_revenue_with_lateness(classified, f"{base}/months", f"{base}/late_lines",
+                                       f"{base}/checkpoint").awaitTermination()
+    return lateness.read_months(spark, f"{base}/months", f"{base}/late_lines")
