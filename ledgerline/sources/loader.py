@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from ledgerline.sources.tables import TABLE_NAMES, read_table, table_path
 
 
 def load_wholesale_tables(spark: SparkSession, source_dir: str, target_dir: str,
-                          tables=TABLE_NAMES) -> DataFrame:
+                          tables=TABLE_NAMES, max_parallel: int = 12) -> DataFrame:
     """Read each export with its declared schema, drop exact repeats and write a typed table.
 
     A missing column or a column of another type fails the job before
@@ -21,8 +22,14 @@ def load_wholesale_tables(spark: SparkSession, source_dir: str, target_dir: str,
     nulls comparing equal), both counted from the files.
     """
     frames = {name: read_table(spark, source_dir, name) for name in tables}
-    for name, df in frames.items():
-        df.distinct().write.mode("overwrite").parquet(table_path(target_dir, name))
+
+    def write(name: str) -> None:
+        frames[name].distinct().write.mode("overwrite").parquet(table_path(target_dir, name))
+
+    # The tables are independent, so their jobs are submitted together and
+    # share the cluster instead of running one after another.
+    with ThreadPoolExecutor(max_workers=min(len(frames), max_parallel)) as pool:
+        list(pool.map(write, frames))
     def counted(path: str, name: str, out: str) -> DataFrame:
         return spark.read.parquet(path).agg(F.count(F.lit(1)).alias(out)) \
             .select(F.lit(name).alias("table_name"), out)
