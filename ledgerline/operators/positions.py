@@ -16,26 +16,30 @@ from pyspark.sql import functions as F
 
 
 def global_position(df: DataFrame, bucket_cols: Sequence[str], order_within: Sequence[Column],
-                    out_col: str = "position", bucket_rank_col: str | None = None) -> DataFrame:
+                    out_col: str = "position", bucket_rank_col: str | None = None,
+                    bucket_size_col: str | None = None, total_col: str | None = None) -> DataFrame:
     """Add the 0-based position of each row in the order (bucket_cols, order_within).
 
     ``bucket_cols`` must lead the sort order and sort ascending with nulls
-    first (Spark's default).  If ``bucket_rank_col`` is given, the 1-based
-    position inside the bucket is kept under that name.
+    first (Spark's default).  Optional outputs: ``bucket_rank_col``, the
+    1-based position inside the bucket; ``bucket_size_col``, the bucket's row
+    count; ``total_col``, the row count of the whole input.  All come from
+    the one-row-per-bucket table, whose size is the number of buckets.
     """
     counts = df.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     earlier = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*bucket_cols,
-                            F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_before"))
+    everything = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = counts.select(*bucket_cols, "_bucket_rows",
+                            F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_before"),
+                            F.sum("_bucket_rows").over(everything).alias("_total"))
     inside = F.row_number().over(Window.partitionBy(*bucket_cols).orderBy(*order_within))
     numbered = df.withColumn("_inside", inside)
     joined = numbered.join(offsets, [numbered[c].eqNullSafe(offsets[c]) for c in bucket_cols], "inner")
-    joined = joined.select(numbered["*"], offsets["_before"])
+    joined = joined.select(numbered["*"], offsets["_before"], offsets["_bucket_rows"], offsets["_total"])
     out = joined.withColumn(out_col, F.col("_before") + F.col("_inside") - F.lit(1))
-    if bucket_rank_col:
-        out = out.withColumnRenamed("_inside", bucket_rank_col)
-    else:
-        out = out.drop("_inside")
+    renames = {"_inside": bucket_rank_col, "_bucket_rows": bucket_size_col, "_total": total_col}
+    for temp, name in renames.items():
+        out = out.withColumnRenamed(temp, name) if name else out.drop(temp)
     return out.drop("_before")
 
 

@@ -52,12 +52,9 @@ def item_window_profile(t: Tables, tiles: int = 30) -> DataFrame:
                                  "typical_weight_per_unit")
     items = (items.withColumn("_lname", F.lower("stock_item_name"))
                   .withColumn("letter", F.substring("_lname", 1, 1)))
-    total = items.agg(F.count(F.lit(1))).scalar()
     by_name = global_position(items, ["letter"], [F.col("_lname"), F.col("stock_item_id")],
-                              out_col="name_pos", bucket_rank_col="letter_row_number")
-    letter_counts = items.groupBy("letter").agg(F.count(F.lit(1)).alias("letter_count"))
-    by_name = by_name.join(letter_counts, by_name["letter"].eqNullSafe(letter_counts["letter"]), "inner") \
-        .drop(letter_counts["letter"])
+                              out_col="name_pos", bucket_rank_col="letter_row_number",
+                              bucket_size_col="letter_count", total_col="total_count")
     by_name = neighbours(by_name, "name_pos", {
         "next_item_id": (1, "stock_item_id"),
         "prev_item_id": (-1, "stock_item_id"),
@@ -69,11 +66,11 @@ def item_window_profile(t: Tables, tiles: int = 30) -> DataFrame:
     return out.select(
         "stock_item_id", "stock_item_name", "brand", "unit_price",
         F.col("letter_row_number").cast("int").alias("letter_row_number"),
-        total.alias("total_count"),
+        F.col("total_count").cast("bigint").alias("total_count"),
         F.col("letter_count").cast("bigint").alias("letter_count"),
         "next_item_id", "prev_item_id",
         F.when(F.col("_prev2_name_found"), F.col("_prev2_name")).otherwise(F.lit("No items")).alias("prev2_item_name"),
-        tile(F.col("weight_pos"), total, tiles).alias("weight_group"),
+        tile(F.col("weight_pos"), F.col("total_count"), tiles).alias("weight_group"),
     )
 
 
