@@ -196,3 +196,19 @@ def invoice_revenue_stream_watermarked(spark, tables_dir, lateness_days: int = 3
     lateness.run_revenue_with_lateness(classified, f"{base}/months", f"{base}/late_lines",
                                        f"{base}/checkpoint").awaitTermination()
     return lateness.read_months(spark, f"{base}/months", f"{base}/late_lines")
+
+
+# receivables, fulfilment and margins
+def customer_credit_exposure(spark, tables_dir):
+    from ledgerline.plans import finance
+    return finance.customer_credit_exposure(_t(spark, tables_dir))
+
+
+def monthly_pick_shortfall(spark, tables_dir):
+    from ledgerline.plans import finance
+    return finance.monthly_pick_shortfall(_t(spark, tables_dir))
+
+
+def item_monthly_profit(spark, tables_dir):
+    from ledgerline.plans import finance
+    return finance.item_monthly_profit(_t(spark, tables_dir))

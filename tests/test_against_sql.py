@@ -25,6 +25,8 @@ ORDER_KEYS = {
     "monthly_customer_pivot": [0],
     "customer_top_item_prices": [0, 3],
     "high_revenue_months": [0],
+    "customer_credit_exposure": [4, 0],
+    "monthly_pick_shortfall": [0],
 }
 
 STREAMS = {"invoice_revenue_stream", "customer_balance_stream", "item_units_stream"}

@@ -6,6 +6,9 @@ from ledgerline import jobs
 
 # Output columns of each job, as "name type" in order.
 COLUMNS = {
+    "customer_credit_exposure": "customer_id bigint, customer_name string, credit_limit decimal(18,2), open_balance decimal(28,2), over_limit decimal(28,2), open_transactions bigint",
+    "monthly_pick_shortfall": "month_start date, lines bigint, ordered_units bigint, picked_units bigint, short_lines bigint, fill_rate decimal(9,4)",
+    "item_monthly_profit": "stock_item_id bigint, stock_item_name string, month_start date, units bigint, sales_value decimal(28,2), profit decimal(28,2), margin decimal(9,4)",
     "approx_distinct_buyers_per_item": "stock_item_id bigint, estimated_buyers double",
     "approx_invoice_total_quantiles": "month_start date, invoices bigint, median_total decimal(38,2), p90_total decimal(38,2)",
     "approx_top_items_per_month": "month_start date, stock_item_id bigint, estimated_units double",
