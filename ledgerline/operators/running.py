@@ -45,6 +45,8 @@ def running_sum_within(df: DataFrame, partition_cols: Sequence[str], bucket_col:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = df.withColumn("_inside", F.coalesce(F.sum(value_col).over(inside), F.lit(0)))
     total_type = bucket_totals.schema["_bucket_total"].dataType
-    return (within.join(offsets, keys, "inner")
-                  .withColumn(out_col, (F.col("_before") + F.col("_inside")).cast(total_type))
+    # Null-safe keys: a row with a null partition or bucket value still finds its offset.
+    joined = within.join(offsets, [within[k].eqNullSafe(offsets[k]) for k in keys], "inner") \
+        .select(within["*"], offsets["_before"])
+    return (joined.withColumn(out_col, (F.col("_before") + F.col("_inside")).cast(total_type))
                   .drop("_before", "_inside"))

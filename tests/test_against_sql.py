@@ -46,3 +46,15 @@ def test_report_matches_sql(spark, root, name, scale):
         keys = ORDER_KEYS[name]
         assert [tuple(r[i] for i in keys) for r in norm_rows(got)] == \
                [tuple(r[i] for i in keys) for r in norm_rows(expected)]
+
+
+def test_item_buyers_for_another_item(spark, root):
+    from ledgerline.plans import orders
+    from ledgerline.sources import load_tables
+    folder = f"{root}/sf0.01"
+    t = load_tables(spark, folder)
+    name = t.stock_items.where("stock_item_id = 5").first().stock_item_name
+    got = orders.item_buyers(t, name).collect()
+    sql = statement("item_buyers").replace("'Ceramic mug (Yellow) el-217'", "'" + name.replace("'", "''") + "'")
+    _, expected = duckdb_rows(folder, sql)
+    assert as_multiset(got) == as_multiset(expected) and len(got) > 0

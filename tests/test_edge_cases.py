@@ -190,3 +190,14 @@ def test_hot_customer_running_balance_equals_brute_force(spark):
             total += r["transaction_amount"] or 0
             expected[r["customer_transaction_id"]] = total
     assert got == expected
+
+
+def test_running_balance_keeps_rows_with_null_keys(spark):
+    rows = [{"customer_transaction_id": 1, "customer_id": None, "transaction_date": d(2015, 1, 1),
+             "transaction_amount": D("2")},
+            {"customer_transaction_id": 2, "customer_id": None, "transaction_date": d(2015, 1, 2),
+             "transaction_amount": D("3")},
+            {"customer_transaction_id": 3, "customer_id": 4, "transaction_date": None, "transaction_amount": D("1")}]
+    got = {r.customer_transaction_id: r.running_balance
+           for r in sales.customer_running_balance(tables(spark, customer_transactions=rows)).collect()}
+    assert got == {1: D("2.00"), 2: D("5.00"), 3: D("1.00")}
