@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import month_start
+from ledgerline.functions import month_start, sum_or_zero
 from ledgerline.plans.common import distinct_order_lines, distinct_transactions, sales_lines
 from ledgerline.sources import Tables
 
@@ -23,7 +23,7 @@ def customer_credit_exposure(t: Tables) -> DataFrame:
     open_rows = distinct_transactions(t, "customer_id", "outstanding_balance", "is_finalized") \
         .where(~F.col("is_finalized"))
     balances = open_rows.groupBy("customer_id").agg(
-        F.coalesce(F.sum("outstanding_balance"), F.lit(0)).cast("decimal(28,2)").alias("open_balance"),
+        sum_or_zero(F.col("outstanding_balance")).cast("decimal(28,2)").alias("open_balance"),
         F.count(F.lit(1)).alias("open_transactions"))
     limited = t.customers.where(F.col("credit_limit").isNotNull()) \
         .select("customer_id", "customer_name", "credit_limit")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import date_text, equals_ci_trimmed, month_name_ru, quarter, year_third
 from ledgerline.operators.ranking import at_least_nth_value, latest_per_group, page, top_n
-from ledgerline.plans.common import distinct_order_lines, order_line_rollup
+from ledgerline.plans.common import order_line_rollup
 from ledgerline.sources import Tables
 
 ITEM_217_NAME = "Ceramic mug (Yellow) el-217"
@@ -167,5 +167,5 @@ def orders_without_lines(t: Tables) -> DataFrame:
 __all__ = [
     "picked_order_lines", "order_calendar", "order_calendar_page", "latest_orders",
     "latest_orders_with_salesperson", "item_buyers", "premium_item_cities", "last_order_per_customer",
-    "orders_without_lines", "distinct_order_lines",
+    "orders_without_lines",
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import line_amount, month_name_ru, month_start
+from ledgerline.functions import line_amount, month_name_ru, month_start, sum_or_zero
 from ledgerline.operators.ranking import latest_per_group, top_n, top_n_per_group
 from ledgerline.operators.running import cumulative_by_period
 from ledgerline.plans.calendar_months import month_range
@@ -228,7 +228,7 @@ def salesperson_monthly_ranking(t: Tables) -> DataFrame:
     per_invoice = invoices_with_totals(t)
     monthly = per_invoice.groupBy(month_start(F.col("invoice_date")).alias("month_start"),
                                   "salesperson_person_id") \
-        .agg(F.coalesce(F.sum("invoice_total"), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
+        .agg(sum_or_zero(F.col("invoice_total")).cast("decimal(38,2)").alias("revenue"))
     spec = Window.partitionBy("month_start").orderBy(F.col("revenue").desc())
     ranked = monthly.withColumn("sales_rank", F.rank().over(spec).cast("int"))
     people = t.people.select(F.col("person_id").alias("salesperson_person_id"), "full_name")
