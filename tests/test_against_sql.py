@@ -29,8 +29,7 @@ ORDER_KEYS = {
     "monthly_pick_shortfall": [0],
 }
 
-STREAMS = {"invoice_revenue_stream", "customer_balance_stream", "item_units_stream"}
-NAMES = [n for n in statement_names() if n not in STREAMS]
+NAMES = statement_names()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
