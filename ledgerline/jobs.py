@@ -128,7 +128,7 @@ def invoice_sales_fact(spark, tables_dir):
     """Writes the invoiced-sales fact table partitioned by month and returns it."""
     out = new_run_dir(spark, "invoice-sales-fact")
     built = facts.invoice_sales_fact(_t(spark, tables_dir))
-    facts.write_by_month(built, out, "invoice_month")
+    facts.write_by_month(built, out, "invoice_month", "invoice_line_id")
     return spark.read.parquet(out).select(*built.columns)
 
 
@@ -136,7 +136,7 @@ def order_sales_fact(spark, tables_dir):
     """Writes the ordered-sales fact table partitioned by month and returns it."""
     out = new_run_dir(spark, "order-sales-fact")
     built = facts.order_sales_fact(_t(spark, tables_dir))
-    facts.write_by_month(built, out, "order_month")
+    facts.write_by_month(built, out, "order_month", "order_line_id")
     return spark.read.parquet(out).select(*built.columns)
 
 

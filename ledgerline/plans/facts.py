@@ -75,13 +75,17 @@ def invoice_totals(t: Tables) -> DataFrame:
         F.col("units").cast("bigint").alias("units"), "invoice_total")
 
 
-def write_by_month(df: DataFrame, path: str, month_col: str) -> None:
+def write_by_month(df: DataFrame, path: str, month_col: str, order_col: str | None = None) -> None:
     """Write ``df`` partitioned by ``month_col``, replacing only the months present in ``df``.
 
-    Rows are clustered by month before the write so each task writes few
-    files per month.
+    Rows are range partitioned on (month, ``order_col``) before the write:
+    a month larger than one task can handle is split across several tasks,
+    each task writes files for only a few months, and rows are clustered by
+    ``order_col`` inside each month.
     """
-    (df.repartition(month_col)
+    keys = [month_col] + ([order_col] if order_col else [])
+    (df.repartitionByRange(*keys)
+       .sortWithinPartitions(*keys)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(month_col)

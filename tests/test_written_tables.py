@@ -49,7 +49,7 @@ def test_month_rebuild_replaces_only_that_month(spark, root):
     folder = f"{root}/sf0.01"
     out = tempfile.mkdtemp(prefix="fact-")
     t = load_tables(spark, folder)
-    facts.write_by_month(facts.invoice_sales_fact(t), out, "invoice_month")
+    facts.write_by_month(facts.invoice_sales_fact(t), out, "invoice_month", "invoice_line_id")
     before = {r.invoice_month: r.n for r in
               spark.read.parquet(out).groupBy("invoice_month").agg(F.count(F.lit(1)).alias("n")).collect()}
     # Rebuild March 2015 from a copy of the tables where March lost its even invoices.
@@ -57,7 +57,7 @@ def test_month_rebuild_replaces_only_that_month(spark, root):
     trimmed._frames["invoices"] = t.invoices.where(
         ~((F.trunc("invoice_date", "month") == F.lit("2015-03-01").cast("date")) & (F.col("invoice_id") % 2 == 0)))
     rebuilt = facts.invoice_sales_fact(trimmed, months=["2015-03"])
-    facts.write_by_month(rebuilt, out, "invoice_month")
+    facts.write_by_month(rebuilt, out, "invoice_month", "invoice_line_id")
     after = {r.invoice_month: r.n for r in
              spark.read.parquet(out).groupBy("invoice_month").agg(F.count(F.lit(1)).alias("n")).collect()}
     march = [m for m in before if m.year == 2015 and m.month == 3][0]
