@@ -2,7 +2,10 @@
 
 In the line and transaction tables a repeated identifier always repeats the
 whole row, so keeping one row per identifier is the same as removing exact
-repeats, while only the identifier has to be compared.
+repeats, while only the identifier has to be compared.  The de-duplication
+is an aggregation that combines copies inside each task before the shuffle,
+so even a row copied many times moves across the network about once per
+task.
 """
 
 from __future__ import annotations
@@ -10,15 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def unique_by_id(df: DataFrame, id_col: str, *cluster_cols: str) -> DataFrame:
-    """One row per ``id_col``.
-
-    ``cluster_cols`` are columns functionally determined by the identifier
-    (for a line, its invoice or order id).  Listing them lets the following
-    aggregation by that column reuse the same shuffle: the data is hash
-    partitioned once by the first cluster column, and both the de-duplication
-    and the later grouping are satisfied by that partitioning.
-    """
-    if cluster_cols:
-        return df.repartition(cluster_cols[0]).dropDuplicates([*cluster_cols, id_col])
+def unique_by_id(df: DataFrame, id_col: str) -> DataFrame:
+    """One row per ``id_col``."""
     return df.dropDuplicates([id_col])

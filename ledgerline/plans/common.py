@@ -36,13 +36,14 @@ def distinct_transactions(t: Tables, *columns: str) -> DataFrame:
 def invoice_line_rollup(t: Tables) -> DataFrame:
     """Per invoice id found on lines: line count, units, total and price sums.
 
-    Lines are hash partitioned once by invoice id; removing repeats and
-    totalling both reuse that partitioning, so the lines are shuffled once.
+    Repeats are removed first and the totals are then combined per invoice
+    inside each task before the shuffle, so neither a heavily copied line
+    nor a very large invoice concentrates in one task.
     Columns: invoice_id, lines, units, invoice_total (null when no line has
     a price), price_sum and price_count (for exact mean prices later).
     """
     lines = t.invoice_lines.select("invoice_line_id", "invoice_id", "quantity", "unit_price")
-    unique = unique_by_id(lines, "invoice_line_id", "invoice_id")
+    unique = unique_by_id(lines, "invoice_line_id")
     return unique.groupBy("invoice_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
@@ -58,7 +59,7 @@ def order_line_rollup(t: Tables, lines: DataFrame | None = None) -> DataFrame:
     ``lines`` restricts the rollup to some order lines (default: all).
     """
     lines = (t.order_lines if lines is None else lines).select("order_line_id", "order_id", "quantity", "picked_quantity", "unit_price")
-    unique = unique_by_id(lines, "order_line_id", "order_id")
+    unique = unique_by_id(lines, "order_line_id")
     return unique.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(line_amount(F.col("quantity"), F.col("unit_price"))).alias("order_value"),
