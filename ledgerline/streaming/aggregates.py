@@ -65,11 +65,11 @@ def item_units_updates(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def run_upsert(updates: DataFrame, result: StreamResult, available_now: bool = True,
-               name: str | None = None) -> StreamingQuery:
+               name: str | None = None, snapshot_every: int = 50) -> StreamingQuery:
     """Start the stream into its upsert table; with ``available_now`` it stops when caught up."""
     writer = (updates.writeStream.outputMode("update")
                      .option("checkpointLocation", result.checkpoint)
-                     .foreachBatch(upsert_writer(result.table)))
+                     .foreachBatch(upsert_writer(result.table, result.keys, snapshot_every)))
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer

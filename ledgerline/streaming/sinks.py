@@ -3,8 +3,13 @@
 Each micro-batch writes the new full values of the result rows it changed
 into its own partition ``batch_id=N`` of the table folder.  Rewriting a
 batch (after a restart replays it) replaces exactly that partition, so the
-sink is idempotent.  Reading resolves every key to its row from the latest
-batch with one aggregation, which also compacts the log when written out.
+sink is idempotent.  Every ``snapshot_every`` batches the sink also writes
+the whole resolved table as of that batch into ``_snapshots/batch_id=N``
+(a folder Spark's file listing skips), computed only from batches below N
+and the batch itself, so a replay writes the same snapshot.  Reading takes
+the newest snapshot and the changes after it and keeps the newest row per
+key with one aggregation, so the cost of a read is bounded by the table
+size plus the changes since the last snapshot, not by the stream's age.
 """
 
 from __future__ import annotations
@@ -16,37 +21,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+SNAPSHOTS = "_snapshots"
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch's changed rows as partition ``batch_id``."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def upsert_writer(path: str):
-    """A ``foreachBatch`` function writing each batch's changed rows to ``path``."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, path, batch_id)
-    return write
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
+def _exists(path: str) -> bool:
     if "://" not in path or path.startswith("file:"):
         return os.path.isdir(path.replace("file:", "", 1))
     return True
 
 
-def read_changelog(spark: SparkSession, path: str, schema: str | None = None,
-                   before_batch: int | None = None) -> DataFrame | None:
-    """All logged rows with their batch_id, or None when nothing was written yet."""
-    if not _exists(spark, path):
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    if not _exists(path):
         return None
     try:
-        log = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def latest_snapshot(spark: SparkSession, path: str, before_batch: int | None = None) -> int | None:
+    """Batch id of the newest snapshot (below ``before_batch`` if given), or None."""
+    snapshots = _read(spark, f"{path.rstrip('/')}/{SNAPSHOTS}")
+    if snapshots is None:
+        return None
+    ids = snapshots.select("batch_id").distinct()
     if before_batch is not None:
-        log = log.where(F.col("batch_id") < F.lit(before_batch))
-    return log
+        ids = ids.where(F.col("batch_id") < F.lit(before_batch))
+    return ids.agg(F.max("batch_id")).first()[0]
+
+
+def read_changelog(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame | None:
+    """Rows needed to resolve the table: the newest snapshot and the changes after it.
+
+    With ``before_batch``, only batches below it count (the table as it was
+    before that batch).  Returns None when nothing was written yet.
+    """
+    log = _read(spark, path)
+    snap_id = latest_snapshot(spark, path, before_batch)
+    parts = []
+    if snap_id is not None:
+        parts.append(spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOTS}")
+                     .where(F.col("batch_id") == F.lit(snap_id)))
+    if log is not None:
+        changes = log
+        if snap_id is not None:
+            changes = changes.where(F.col("batch_id") > F.lit(snap_id))
+        if before_batch is not None:
+            changes = changes.where(F.col("batch_id") < F.lit(before_batch))
+        parts.append(changes)
+    if not parts:
+        return None
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def resolve_latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,6 +89,21 @@ def resolve_latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def upsert_writer(path: str, keys: Sequence[str] = (), snapshot_every: int = 50):
+    """A ``foreachBatch`` function writing each batch's changed rows to ``path``.
+
+    With ``keys`` given, every ``snapshot_every``-th batch also writes a
+    snapshot of the whole resolved table.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, path, batch_id)
+        if keys and batch_id > 0 and batch_id % snapshot_every == 0:
+            log = read_changelog(df.sparkSession, path, before_batch=batch_id + 1)
+            resolve_latest(log, keys).write.mode("overwrite") \
+                .parquet(f"{path.rstrip('/')}/{SNAPSHOTS}/batch_id={batch_id}")
+    return write
+
+
 def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], empty: DataFrame) -> DataFrame:
     """The current result table: newest row per key (``empty`` gives the schema when no batch ran)."""
     log = read_changelog(spark, path)

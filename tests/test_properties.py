@@ -63,3 +63,22 @@ def test_changelog_replay_overwrites_only_its_batch(spark):
     got = {r.k: r.v for r in read_upserted(spark, path, ["k"], empty).collect()}
     assert got == {1: 12, 2: 20}
     assert read_upserted(spark, tempfile.mkdtemp(prefix="none-") + "/missing", ["k"], empty).count() == 0
+
+
+def test_changelog_snapshots_bound_reads_and_keep_values(spark):
+    import os
+    from ledgerline.streaming.sinks import SNAPSHOTS, latest_snapshot, read_changelog, resolve_latest, upsert_writer
+    path = tempfile.mkdtemp(prefix="snapshots-")
+    write = upsert_writer(path, ["k"], snapshot_every=2)
+    rows = "k int, v int"
+    batches = [[(1, 1), (2, 1)], [(1, 2)], [(3, 1)], [(2, 5)], [(1, 9)]]
+    for batch_id, batch in enumerate(batches):
+        write(spark.createDataFrame(batch, rows), batch_id)
+    write(spark.createDataFrame(batches[2], rows), 2)  # a replayed batch rewrites the same snapshot
+    assert sorted(os.listdir(f"{path}/{SNAPSHOTS}")) == ["batch_id=2", "batch_id=4"]
+    assert latest_snapshot(spark, path) == 4
+    assert read_changelog(spark, path).count() == 3
+    got = {r.k: r.v for r in read_upserted(spark, path, ["k"], spark.createDataFrame([], rows)).collect()}
+    assert got == {1: 9, 2: 5, 3: 1}
+    before = {r.k: r.v for r in resolve_latest(read_changelog(spark, path, before_batch=4), ["k"]).collect()}
+    assert before == {1: 2, 2: 5, 3: 1}
