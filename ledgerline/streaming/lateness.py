@@ -5,7 +5,11 @@ own arrival time (``last_edited_when``, as ``arrived_at``).  Lines arriving afte
 closed are set aside in a late-lines table instead of changing the month.
 Because the decision uses each row's own timestamps, a replayed batch makes
 the same decision.  Repeated copies of a line are dropped while the line is
-within the watermark, which bounds the de-duplication state.
+within the watermark, which bounds the de-duplication state.  The watermark
+follows arrival stamps, so it only discards a row whose own arrival stamp is
+more than the lateness limit behind the newest arrival already processed (a
+file delivered far out of order); Spark counts such rows in the query
+progress as dropped by the watermark.
 """
 
 from __future__ import annotations
