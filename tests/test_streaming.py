@@ -9,6 +9,7 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans.statements import statement
 from ledgerline.sources import load_tables
@@ -124,3 +125,30 @@ def test_lateness_sets_late_lines_aside(spark):
     assert months[dt.date(2015, 2, 1)] == (1, decimal.Decimal("4.00"), 0)
     assert months[dt.date(2015, 3, 1)] == (1, decimal.Decimal("9.99"), 0)
     assert len(months) == 3
+
+
+def test_lateness_stream_resumes_and_loses_nothing(spark, root):
+    folder = f"{root}/sf0.001"
+    parts = _write_parts(pq.read_table(table_path(folder, "invoice_lines")),
+                         tempfile.mkdtemp(prefix="parts-"), 4, extra_copies=0)
+    invoices = load_tables(spark, folder).invoices
+
+    def run(batches):
+        base = tempfile.mkdtemp(prefix="late-run-")
+        source = f"{base}/source"
+        os.makedirs(source)
+        for files in batches:
+            for path in files:
+                os.link(path, f"{source}/{os.path.basename(path)}")
+            classified = lateness.classify_lines(read_table_stream(spark, source, "invoice_lines"), invoices, 31)
+            lateness.run_revenue_with_lateness(classified, f"{base}/months", f"{base}/late",
+                                               f"{base}/ck").awaitTermination()
+        return lateness.read_months(spark, f"{base}/months", f"{base}/late")
+
+    stopped = run([parts[:2], parts[2:]])
+    straight = run([parts])
+    assert as_multiset(stopped.collect()) == as_multiset(straight.collect())
+    _, known = duckdb_rows(folder, """
+        SELECT count(DISTINCT l.invoice_line_id) FROM invoice_lines l JOIN invoices i ON i.invoice_id = l.invoice_id""")
+    totals = stopped.agg(F.sum("lines"), F.sum("late_lines")).first()
+    assert totals[0] + totals[1] == known[0][0]
