@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans import approx, catalog, customers, facts, orders, people, purchasing, quality, sales
+from ledgerline.plans import approx, catalog, customers, facts, finance, orders, people, purchasing, quality, sales
 from ledgerline.session import new_run_dir
 from ledgerline.sources import load_tables
 from ledgerline.sources.loader import load_wholesale_tables as _load
+from ledgerline.streaming import aggregates, lateness
+from ledgerline.streaming.aggregates import StreamResult, read_result, run_upsert
+from ledgerline.streaming.sources import table_stream
 
 
 def _t(spark: SparkSession, tables_dir: str):
@@ -150,7 +153,6 @@ def invoice_totals(spark, tables_dir):
 # streams: each job runs its stream over the table's files until caught up,
 # in a fresh folder, and returns the upserted result table.
 def _run_stream(spark, name, updates, keys, finish):
-    from ledgerline.streaming.aggregates import StreamResult, read_result, run_upsert
     base = new_run_dir(spark, name)
     result = StreamResult(checkpoint=f"{base}/checkpoint", table=f"{base}/table", keys=keys)
     run_upsert(updates, result).awaitTermination()
@@ -159,8 +161,6 @@ def _run_stream(spark, name, updates, keys, finish):
 
 def invoice_revenue_stream(spark, tables_dir):
     """Streams invoice lines into monthly revenue (each line id once) and returns the month table."""
-    from ledgerline.streaming import aggregates
-    from ledgerline.streaming.sources import table_stream
     updates = aggregates.invoice_revenue_updates(table_stream(spark, tables_dir, "invoice_lines"),
                                                  _t(spark, tables_dir).invoices)
     return _run_stream(spark, "invoice-revenue-stream", updates, ["month_start"],
@@ -169,8 +169,6 @@ def invoice_revenue_stream(spark, tables_dir):
 
 def customer_balance_stream(spark, tables_dir):
     """Streams customer transactions into per-customer balances and returns the balance table."""
-    from ledgerline.streaming import aggregates
-    from ledgerline.streaming.sources import table_stream
     updates = aggregates.customer_balance_updates(table_stream(spark, tables_dir, "customer_transactions"))
     return _run_stream(spark, "customer-balance-stream", updates, ["customer_id"],
                        aggregates.customer_balance_table)
@@ -178,8 +176,6 @@ def customer_balance_stream(spark, tables_dir):
 
 def item_units_stream(spark, tables_dir):
     """Streams order lines into units per order month and item and returns the result table."""
-    from ledgerline.streaming import aggregates
-    from ledgerline.streaming.sources import table_stream
     updates = aggregates.item_units_updates(table_stream(spark, tables_dir, "order_lines"),
                                             _t(spark, tables_dir).sales_orders)
     return _run_stream(spark, "item-units-stream", updates, ["month_start", "stock_item_id"],
@@ -188,8 +184,6 @@ def item_units_stream(spark, tables_dir):
 
 def invoice_revenue_stream_watermarked(spark, tables_dir, lateness_days: int = 31):
     """Streams monthly revenue, closing each month 31 days after it ends; late lines are set aside."""
-    from ledgerline.streaming import lateness
-    from ledgerline.streaming.sources import table_stream
     base = new_run_dir(spark, "invoice-revenue-watermarked")
     classified = lateness.classify_lines(table_stream(spark, tables_dir, "invoice_lines"),
                                          _t(spark, tables_dir).invoices, lateness_days)
@@ -200,15 +194,12 @@ def invoice_revenue_stream_watermarked(spark, tables_dir, lateness_days: int = 3
 
 # receivables, fulfilment and margins
 def customer_credit_exposure(spark, tables_dir):
-    from ledgerline.plans import finance
     return finance.customer_credit_exposure(_t(spark, tables_dir))
 
 
 def monthly_pick_shortfall(spark, tables_dir):
-    from ledgerline.plans import finance
     return finance.monthly_pick_shortfall(_t(spark, tables_dir))
 
 
 def item_monthly_profit(spark, tables_dir):
-    from ledgerline.plans import finance
     return finance.item_monthly_profit(_t(spark, tables_dir))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import line_amount, month_name_ru, month_start, sum_or_zero
 from ledgerline.operators.ranking import latest_per_group, top_n, top_n_per_group
-from ledgerline.operators.running import cumulative_by_period
+from ledgerline.operators.running import cumulative_by_period, running_sum_within
 from ledgerline.plans.calendar_months import month_range
 from ledgerline.plans.common import (
     distinct_transactions, in_year, invoice_line_rollup, invoices_with_totals, mean_price, order_line_rollup,
@@ -171,7 +173,6 @@ def invoice_vs_picked(t: Tables, threshold=27000) -> DataFrame:
 
 
 def _running_revenue(t: Tables, since, customers_first: bool) -> DataFrame:
-    import datetime as dt
     since = since if isinstance(since, dt.date) else dt.date.fromisoformat(str(since))
     invoices = t.invoices.where(F.col("invoice_date") >= F.lit(since)) \
         .select("invoice_id", "invoice_date", "customer_id")
@@ -253,7 +254,6 @@ def customer_running_balance(t: Tables) -> DataFrame:
     Accumulated per (customer, day) and then inside each day, so one
     customer with a large share of transactions is spread over its days.
     """
-    from ledgerline.operators.running import running_sum_within
     rows = distinct_transactions(t, "customer_id", "transaction_date", "transaction_amount")
     out = running_sum_within(rows, ["customer_id"], "transaction_date", ["customer_transaction_id"],
                              "transaction_amount", "running_balance")
