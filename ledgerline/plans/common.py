@@ -35,9 +35,13 @@ def distinct_transactions(t: Tables, *columns: str) -> DataFrame:
     return unique_by_id(rows, "customer_transaction_id")
 
 
-def invoice_line_rollup(t: Tables) -> DataFrame:
+def invoice_line_rollup(t: Tables, invoices: DataFrame | None = None) -> DataFrame:
     """Per invoice id found on lines: line count, units, total and price sums.
 
+    ``invoices`` (a frame with invoice_id) restricts the lines to those
+    invoices with a semi join before repeats are removed, so a selective
+    invoice filter shrinks everything after the scan.
+
     Repeats are removed first and the totals are then combined per invoice
     inside each task before the shuffle, so neither a heavily copied line
     nor a very large invoice concentrates in one task.
@@ -45,6 +49,8 @@ def invoice_line_rollup(t: Tables) -> DataFrame:
     a price), price_sum and price_count (for exact mean prices later).
     """
     lines = t.invoice_lines.select("invoice_line_id", "invoice_id", "quantity", "unit_price")
+    if invoices is not None:
+        lines = lines.join(invoices.select("invoice_id"), "invoice_id", "left_semi")
     unique = unique_by_id(lines, "invoice_line_id")
     return unique.groupBy("invoice_id").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -176,7 +176,8 @@ def _running_revenue(t: Tables, since, customers_first: bool) -> DataFrame:
     since = since if isinstance(since, dt.date) else dt.date.fromisoformat(str(since))
     invoices = t.invoices.where(F.col("invoice_date") >= F.lit(since)) \
         .select("invoice_id", "invoice_date", "customer_id")
-    totals = invoices.join(invoice_line_rollup(t).select("invoice_id", "invoice_total"), "invoice_id", "inner")
+    totals = invoices.join(invoice_line_rollup(t, invoices).select("invoice_id", "invoice_total"),
+                           "invoice_id", "inner")
     customers = t.customers.select("customer_id", "customer_name")
     named = totals.join(customers, "customer_id", "inner")
     counted = named if customers_first else totals
