@@ -57,3 +57,14 @@ def test_item_buyers_for_another_item(spark, root):
     sql = statement("item_buyers").replace("'Ceramic mug (Yellow) el-217'", "'" + name.replace("'", "''") + "'")
     _, expected = duckdb_rows(folder, sql)
     assert as_multiset(got) == as_multiset(expected) and len(got) > 0
+
+
+@pytest.mark.parametrize("name", ["high_revenue_months", "high_revenue_months_filled"])
+def test_high_revenue_with_a_threshold_that_selects_months(spark, root, name):
+    from ledgerline.plans import sales
+    from ledgerline.sources import load_tables
+    folder = f"{root}/sf0.01"
+    got = getattr(sales, name)(load_tables(spark, folder), threshold=300000).collect()
+    _, expected = duckdb_rows(folder, statement(name).replace("4600000", "300000"))
+    assert as_multiset(got) == as_multiset(expected)
+    assert any(r.revenue > 0 for r in got)
