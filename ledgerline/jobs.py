@@ -453,3 +453,8 @@ def item_monthly_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return finance.item_monthly_profit(_t(spark, tables_dir))
 
 
+
+
+def salesperson_customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per salesperson and month, customers invoiced and how many were also invoiced the month before."""
+    return finance.salesperson_customer_retention(_t(spark, tables_dir))

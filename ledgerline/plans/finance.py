@@ -75,3 +75,30 @@ def item_monthly_profit(t: Tables) -> DataFrame:
     return monthly.join(names, "stock_item_id", "left").select(
         "stock_item_id", "stock_item_name", "month_start", F.col("units").cast("bigint").alias("units"),
         "sales_value", "profit", margin.alias("margin"))
+
+
+def salesperson_customer_retention(t: Tables) -> DataFrame:
+    """Per salesperson and month, customers invoiced and how many were also invoiced the month before.
+
+    Invoices are reduced to distinct (salesperson, customer, month) triples;
+    a customer is retained when the same salesperson invoiced them in the
+    immediately preceding calendar month (an equi-join on month - 1, no
+    window).  Columns: month_start, salesperson_person_id, customers,
+    retained_customers, retention_rate (retained / customers of the previous
+    month, decimal(9,4), null in a salesperson's first month or after a gap).
+    """
+    active = t.invoices.select("salesperson_person_id", "customer_id",
+                               month_start(F.col("invoice_date")).alias("month_start")).distinct()
+    earlier = active.select("salesperson_person_id", "customer_id",
+                            F.add_months("month_start", 1).alias("month_start"), F.lit(True).alias("_before"))
+    flagged = active.join(earlier, ["salesperson_person_id", "customer_id", "month_start"], "left")
+    monthly = flagged.groupBy("month_start", "salesperson_person_id").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("_before").alias("retained_customers"))
+    previous = monthly.select(F.add_months("month_start", 1).alias("month_start"), "salesperson_person_id",
+                              F.col("customers").alias("_previous_customers"))
+    rate = F.when(F.col("_previous_customers") > 0,
+                  (F.col("retained_customers").cast("decimal(20,0)") / F.col("_previous_customers"))
+                  .cast("decimal(9,4)"))
+    return (monthly.join(previous, ["month_start", "salesperson_person_id"], "left")
+                   .select("month_start", "salesperson_person_id", "customers", "retained_customers",
+                           rate.alias("retention_rate")))
