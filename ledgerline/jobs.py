@@ -458,3 +458,11 @@ def item_monthly_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salesperson_customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per salesperson and month, customers invoiced and how many were also invoiced the month before."""
     return finance.salesperson_customer_retention(_t(spark, tables_dir))
+
+
+def supplier_delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier, purchase orders still not finalized after their expected delivery date.
+
+    Measured on the newest purchase order date in the table.
+    """
+    return purchasing.supplier_delivery_delays(_t(spark, tables_dir))

@@ -78,3 +78,26 @@ def finalized_delivery_contacts(t: Tables, start="2013-01-01", end="2013-01-31",
     return _with_names(orders, t).select(
         "purchase_order_id", "delivery_method_name", "expected_delivery_date", "supplier_name",
         "contact_person_id", "contact_full_name")
+
+
+def supplier_delivery_delays(t: Tables, as_of=None) -> DataFrame:
+    """Per supplier, purchase orders still not finalized after their expected delivery date.
+
+    ``as_of`` is the day the backlog is measured on; by default the newest
+    purchase order date in the table (a scalar subquery, so the report
+    needs no clock).  Orders count when not finalized and expected before
+    ``as_of``.  Columns: supplier_id, supplier_name (null if unknown),
+    overdue_orders, oldest_expected_date, max_days_overdue (int).  Sorted by
+    overdue_orders descending, then supplier_id.
+    """
+    orders = t.purchase_orders
+    day = F.lit(_date(as_of)) if as_of is not None else orders.agg(F.max("order_date")).scalar()
+    overdue = orders.where(~F.col("is_order_finalized") & (F.col("expected_delivery_date") < day))
+    per_supplier = overdue.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("overdue_orders"),
+        F.min("expected_delivery_date").alias("oldest_expected_date"))
+    suppliers = t.suppliers.select("supplier_id", "supplier_name")
+    return (per_supplier.join(suppliers, "supplier_id", "left")
+                        .select("supplier_id", "supplier_name", "overdue_orders", "oldest_expected_date",
+                                F.datediff(day, F.col("oldest_expected_date")).cast("int").alias("max_days_overdue"))
+                        .orderBy(F.col("overdue_orders").desc(), "supplier_id"))

@@ -27,6 +27,7 @@ ORDER_KEYS = {
     "high_revenue_months": [0],
     "customer_credit_exposure": [4, 0],
     "monthly_pick_shortfall": [0],
+    "supplier_delivery_delays": [2, 0],
 }
 
 NAMES = statement_names()

@@ -6,6 +6,7 @@ from ledgerline import jobs
 
 # Output columns of each job, as "name type" in order.
 COLUMNS = {
+    "supplier_delivery_delays": "supplier_id bigint, supplier_name string, overdue_orders bigint, oldest_expected_date date, max_days_overdue int",
     "salesperson_customer_retention": "month_start date, salesperson_person_id bigint, customers bigint, retained_customers bigint, retention_rate decimal(9,4)",
     "customer_credit_exposure": "customer_id bigint, customer_name string, credit_limit decimal(18,2), open_balance decimal(28,2), over_limit decimal(28,2), open_transactions bigint",
     "monthly_pick_shortfall": "month_start date, lines bigint, ordered_units bigint, picked_units bigint, short_lines bigint, fill_rate decimal(9,4)",
