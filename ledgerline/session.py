@@ -6,7 +6,6 @@ convenience for command-line use and tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,9 +66,8 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A folder under the work folder that no earlier run has used."""
-    base = work_dir(spark)
-    path = f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A folder path under the work folder that no earlier run has used.
+
+    Nothing is created here; Spark creates the folder when it first writes.
+    """
+    return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
