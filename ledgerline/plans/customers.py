@@ -130,7 +130,8 @@ def customer_label_pivot_all(t: Tables) -> DataFrame:
     only in letter case stay separate columns.  Columns: month_start, then one count per label in
     label order (0 when the label has no invoice that month).
     """
-    labels_df = t.customers.select(bracket_label(F.col("customer_name")).alias("label")).distinct()
+    labels_df = t.customers.select(bracket_label(F.col("customer_name")).alias("label")) \
+        .where(F.col("label").isNotNull()).distinct()
     labels = [r.label for r in labels_df.orderBy("label").limit(MAX_PIVOT_COLUMNS + 1).collect()]
     if len(labels) > MAX_PIVOT_COLUMNS:
         raise ValueError(f"more than {MAX_PIVOT_COLUMNS} customer labels; use the per-month counts instead")
