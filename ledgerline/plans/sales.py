@@ -173,6 +173,14 @@ def invoice_vs_picked(t: Tables, threshold=27000) -> DataFrame:
 
 
 def _running_revenue(t: Tables, since, customers_first: bool) -> DataFrame:
+    """Shared plan of the two running-revenue reports.
+
+    Invoice totals come from the line rollup restricted to the selected
+    invoices; they are summed per month, the running sum runs over those
+    month rows only (one per calendar month), and the small month table is
+    broadcast back to the invoices.  ``customers_first`` decides whether
+    invoices of unknown customers count in the month totals.
+    """
     since = since if isinstance(since, dt.date) else dt.date.fromisoformat(str(since))
     invoices = t.invoices.where(F.col("invoice_date") >= F.lit(since)) \
         .select("invoice_id", "invoice_date", "customer_id")
