@@ -82,3 +82,19 @@ def test_changelog_snapshots_bound_reads_and_keep_values(spark):
     assert got == {1: 9, 2: 5, 3: 1}
     before = {r.k: r.v for r in resolve_latest(read_changelog(spark, path, before_batch=4), ["k"]).collect()}
     assert before == {1: 2, 2: 5, 3: 1}
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["last_sale_per_salesperson", "last_order_per_customer"])
+def test_latest_per_group_needs_no_window(spark, root, name):
+    assert "Window" not in _plan(getattr(jobs, name)(spark, f"{root}/sf0.001"))
+
+
+def test_running_balance_windows_are_split_by_customer(spark, root):
+    windows = [line for line in _plan(jobs.customer_running_balance(spark, f"{root}/sf0.001")).splitlines()
+               if "Window [" in line]
+    assert windows and all("customer_id" in line.split("], [", 1)[1] for line in windows)
+    assert any("transaction_date" in line.split("], [", 1)[1] for line in windows)
