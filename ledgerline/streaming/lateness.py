@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions import line_amount, month_start
-from ledgerline.streaming.sinks import read_changelog, resolve_latest, write_batch
+from ledgerline.streaming.sinks import read_changelog, resolve_latest, snapshot_if_due, write_batch
 
 
 def classify_lines(lines: DataFrame, invoices: DataFrame, lateness_days: int) -> DataFrame:
@@ -35,12 +35,13 @@ def classify_lines(lines: DataFrame, invoices: DataFrame, lateness_days: int) ->
                    .withColumn("is_late", F.col("arrived_at") >= closes_at))
 
 
-def month_merger(months_path: str, late_path: str):
+def month_merger(months_path: str, late_path: str, snapshot_every: int = 50):
     """``foreachBatch`` function: set late lines aside, add on-time lines to their months.
 
     Month rows are merged with their values as of the previous batch (read
     from the changelog below this batch id), so replaying a batch rewrites
-    the same partition with the same values.
+    the same partition with the same values.  Every ``snapshot_every``
+    batches the whole month table is snapshotted so reads stay bounded.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -64,6 +65,7 @@ def month_merger(months_path: str, late_path: str):
                     (F.col("d_revenue") + F.coalesce(F.col("revenue"), F.lit(0))).cast("decimal(38,2)")
                     .alias("revenue"))
             write_batch(merged, months_path, batch_id)
+            snapshot_if_due(spark, months_path, ["month_start"], batch_id, snapshot_every)
         finally:
             batch.unpersist()
     return merge

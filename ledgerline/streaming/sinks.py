@@ -97,13 +97,19 @@ def upsert_writer(path: str, keys: Sequence[str] = (), snapshot_every: int = 50)
     """
     def write(df: DataFrame, batch_id: int) -> None:
         write_batch(df, path, batch_id)
-        if keys and batch_id > 0 and batch_id % snapshot_every == 0:
-            log = read_changelog(df.sparkSession, path, before_batch=batch_id + 1)
-            resolve_latest(log, keys).write.mode("overwrite") \
-                .parquet(f"{path.rstrip('/')}/{SNAPSHOTS}/batch_id={batch_id}")
+        if keys:
+            snapshot_if_due(df.sparkSession, path, keys, batch_id, snapshot_every)
     return write
 
 
+def snapshot_if_due(spark: SparkSession, path: str, keys: Sequence[str], batch_id: int, every: int) -> None:
+    """Write the resolved table as of ``batch_id`` when ``batch_id`` is a positive multiple of ``every``."""
+    if batch_id > 0 and batch_id % every == 0:
+        log = read_changelog(spark, path, before_batch=batch_id + 1)
+        resolve_latest(log, keys).write.mode("overwrite") \
+            .parquet(f"{path.rstrip('/')}/{SNAPSHOTS}/batch_id={batch_id}")
+
+
 def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], empty: DataFrame) -> DataFrame:
     """The current result table: newest row per key (``empty`` gives the schema when no batch ran)."""
     log = read_changelog(spark, path)

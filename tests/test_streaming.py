@@ -152,3 +152,23 @@ def test_lateness_stream_resumes_and_loses_nothing(spark, root):
         SELECT count(DISTINCT l.invoice_line_id) FROM invoice_lines l JOIN invoices i ON i.invoice_id = l.invoice_id""")
     totals = stopped.agg(F.sum("lines"), F.sum("late_lines")).first()
     assert totals[0] + totals[1] == known[0][0]
+
+
+def test_month_merger_snapshots_keep_totals(spark):
+    from ledgerline.streaming.sinks import latest_snapshot
+    base = tempfile.mkdtemp(prefix="merger-")
+    merge = lateness.month_merger(f"{base}/months", f"{base}/late", snapshot_every=2)
+    schema = "invoice_line_id bigint, invoice_id bigint, quantity int, unit_price decimal(18,2), " \
+             "arrived_at timestamp, month_start date, is_late boolean"
+    jan, feb = dt.date(2015, 1, 1), dt.date(2015, 2, 1)
+    batches = [[(1, 1, 1, decimal.Decimal("1.00"), dt.datetime(2015, 1, 2), jan, False)],
+               [(2, 1, 2, decimal.Decimal("1.00"), dt.datetime(2015, 1, 3), jan, False)],
+               [(3, 2, 1, decimal.Decimal("5.00"), dt.datetime(2015, 2, 3), feb, False)],
+               [(4, 1, 1, decimal.Decimal("9.00"), dt.datetime(2015, 4, 3), jan, True)],
+               [(5, 2, 1, decimal.Decimal("1.00"), dt.datetime(2015, 2, 9), feb, False)]]
+    for batch_id, rows in enumerate(batches):
+        merge(spark.createDataFrame(rows, schema), batch_id)
+    assert latest_snapshot(spark, f"{base}/months") == 4
+    months = {r.month_start: (r.lines, r.revenue, r.late_lines)
+              for r in lateness.read_months(spark, f"{base}/months", f"{base}/late").collect()}
+    assert months == {jan: (2, decimal.Decimal("3.00"), 1), feb: (2, decimal.Decimal("6.00"), 0)}
