@@ -1,0 +1,31 @@
+"""Stages of the corpus pipeline, each on what the one before kept."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerline.llm import packing, rules
+from ledgerline.llm.common import stored
+
+
+def apply_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents that the quality rules keep."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    kept = rules.judge(docs, labels).where("kept").select("doc_id")
+    return docs.join(kept.distinct(), "doc_id", "left_semi").select(docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Every document's pieces with their places in training sequences."""
+    return packing.pack(docs)
+
+
+STAGES = [("quality rules", apply_rules), ("packing", pack_sequences)]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``, writing each result to the shared folder before the next."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    return docs
