@@ -29,7 +29,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     kmers = F.transform(
         F.slice("_inner", F.lit(1), F.greatest(F.size("_inner") - (K - 1), F.lit(0))),
         lambda h, i: F.when(F.least(h, hashes(i + inner)) <= F.least(*(hashes(i + j) for j in range(1, inner))),
-                            F.xxhash64(h, hashes(i + inner - 1), hashes(i + inner))))
+                            F.shiftrightunsigned(F.xxhash64(h, hashes(i + inner - 1), hashes(i + inner)), 1)))
     df = df.withColumn("_anchors", F.slice(F.array_sort(F.array_distinct(F.array_compact(kmers))), 1, ANCHORS))
     whole = F.when(F.size("_words") > 0, F.xxhash64("_words")).otherwise(F.xxhash64(text))
     anchors = F.when(F.coalesce(F.col(text), F.lit("")) == "", F.array().cast("array<bigint>")).when(
@@ -45,12 +45,9 @@ def likeness(a: Column, b: Column) -> Column:
     fingerprints reach to.
     """
     digits = 16
-    cut = lambda x: F.regexp_extract_all(x, F.lit("([0-9A-F]{16})"), F.lit(1))
-    # hashes are signed and sorted as numbers; flipping the first bit makes the text order the same
-    order = lambda x: F.concat(F.translate(F.substring(x, 1, 1), "0123456789ABCDEF", "89ABCDEF01234567"), F.substring(x, 2, digits - 1))
-    reach = lambda x: F.when(F.length(x) >= digits * ANCHORS, order(F.right(x, F.lit(digits)))).otherwise(F.lit("G"))
+    reach = lambda x: F.when(F.length(x) >= digits * ANCHORS, F.right(x, F.lit(digits))).otherwise(F.lit("G"))
     limit = F.least(reach(a), reach(b))
-    near = lambda x: F.filter(cut(x), lambda h: order(h) <= limit)
+    near = lambda x: F.filter(F.regexp_extract_all(x, F.lit("([0-9A-F]{16})"), F.lit(1)), lambda h: h <= limit)
     both = 2.0 * F.size(F.array_intersect(near(a), near(b)))
     return F.when(a == b, F.lit(1.0)).otherwise(F.coalesce(F.try_divide(both, F.size(near(a)) + F.size(near(b))), F.lit(0.0)))
 

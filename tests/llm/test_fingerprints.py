@@ -25,7 +25,8 @@ def test_equal_texts_and_changed_texts(spark, odd_docs):
              (body, "other " * 30 + "text", 0.0, 0.0), ("", "", 1.0, 1.0), ("a", "", 0.0, 0.0)]
     df = spark.createDataFrame(pairs, "a string, b string, low double, high double")
     df = with_fingerprint(with_fingerprint(df, "a", "fa"), "b", "fb")
-    assert df.where(~likeness(F.col("fa"), F.col("fb")).between(F.col("low"), F.col("high"))).count() == 0
+    for r in df.withColumn("near", likeness(F.col("fa"), F.col("fb"))).collect():
+        assert r.low <= r.near <= r.high
 
 
 def test_half_replaced_documents_stay_near(spark, small_docs, root):
