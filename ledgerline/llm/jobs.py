@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import encoding, fingerprints, html, packing, rules
+from ledgerline.llm import encoding, fingerprints, html, jaccard, packing, quality, rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,19 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
                        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def link_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of near copies it belongs to, from 4-word shingles at similarity 0.85."""
+    return jaccard.link(_table(spark, tables_dir, "documents"))
+
+
+def _remainder(divisor: int):
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, learned from four fifths of the labels; the other fifth is held out."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    scored = quality.score(docs, quality.train(docs, labels.where(_remainder(5) != 0)))
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
