@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import new_run_dir
 
-#: Records that an operator takes from Spark at a time; bounds the memory of a Python worker.
+#: Bytes of text that an operator works on at a time; bounds the memory of a Python worker.
 BATCH_BYTES = 8 << 20
 
 
@@ -33,11 +33,11 @@ def texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Data
                      F.coalesce(F.encode(F.col(text_col), "UTF-8"), F.lit(b"")).alias("text"))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``BATCH_BYTES`` of ``column`` (one row at least)."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``size`` bytes of ``column`` (one row at least)."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        share = (np.cumsum(sizes) - sizes) // BATCH_BYTES
+        share = (np.cumsum(sizes) - sizes) // size
         cuts = np.flatnonzero(np.diff(share, prepend=-1))
         for start, stop in zip(cuts, [*cuts[1:], len(sizes)]):
             yield batch.slice(start, stop - start)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import encoding, fingerprints, html, jaccard, packing, quality, rules
+from ledgerline.llm import encoding, fingerprints, html, jaccard, packing, quality, repeats, rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,9 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     scored = quality.score(docs, quality.train(docs, labels.where(_remainder(5) != 0)))
     return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that stand anywhere else too."""
+    done = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
