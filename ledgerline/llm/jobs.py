@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import encoding, fingerprints, html, jaccard, packing, quality, repeats, rules
+from ledgerline.llm import context, encoding, fingerprints, html, jaccard, licenses, packing, quality, repeats, rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,13 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the strings of 400 bytes that stand anywhere else too."""
     done = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
     return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language-model score, learned from nine tenths of the documents."""
+    return context.score(_table(spark, tables_dir, "documents"), _remainder(10) != 0)
+
+
+def scan_document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices in every document."""
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
