@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import new_run_dir
 
 #: Bytes of text that an operator works on at a time; bounds the memory of a Python worker.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 #: words with other characters go through the whole tokenizer.
 PLAIN = regex.compile(r"[!-~¡-ſΑ-Ωα-ωА-я]+")
 #: Words that a worker keeps before it starts afresh.
-MOST_WORDS = 3_000_000
+MOST_WORDS = 1_000_000
 
 
 class WordTable(dict):
@@ -53,7 +53,7 @@ class WordTable(dict):
     def clear(self) -> None:
         super().clear()
         self.new: list[bytes] = []
-        self.piece_ids: dict[str, np.ndarray] = {}
+        self.piece_ids: dict[str, bytes] = {}
         self.flat = np.empty(1 << 16, np.uint32)
         self.first = np.zeros(1 << 16, np.int64)
         self.count = np.zeros(1 << 16, np.int64)
@@ -89,14 +89,16 @@ class WordTable(dict):
         for at in range(0, len(fresh), 1000):  # pieces end with a token that ends a word
             part = fresh[at:at + 1000]
             ids = np.array(self.pieces.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
-            self.piece_ids.update(zip(part, np.split(ids, np.flatnonzero(self.ends[ids])[:-1] + 1)))
+            stops = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            ids = ids.tobytes()
+            self.piece_ids.update(zip(part, [ids[a:b] for a, b in zip([0, *stops], stops)]))
         odd = iter(self.whole.encode_batch([t for t, ok in zip(texts, plain) if not ok], add_special_tokens=False))
         parts, count = [], np.empty(len(texts), np.int64)
         for i, (ps, ok) in enumerate(zip(split, plain)):
-            got = [self.piece_ids[p] for p in ps] if ok else [np.array(next(odd).ids, np.uint32)]
+            got = [self.piece_ids[p] for p in ps] if ok else [np.array(next(odd).ids, np.uint32).tobytes()]
             parts += got
-            count[i] = sum(map(len, got))
-        ids = np.concatenate(parts)
+            count[i] = sum(map(len, got)) // 4
+        ids = np.frombuffer(b"".join(parts), np.uint32)
         stop = len(self)
         while self.used + len(ids) > len(self.flat):
             self.flat = np.concatenate([self.flat, np.empty_like(self.flat)])
