@@ -30,7 +30,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
         F.slice("_inner", F.lit(1), F.greatest(F.size("_inner") - (K - 1), F.lit(0))),
         lambda h, i: F.when(F.least(h, hashes(i + inner)) <= F.least(*(hashes(i + j) for j in range(1, inner))),
                             F.shiftrightunsigned(F.xxhash64(h, hashes(i + inner - 1), hashes(i + inner)), 1)))
-    df = df.withColumn("_anchors", F.slice(F.array_sort(F.array_distinct(F.array_compact(kmers))), 1, ANCHORS))
+    df = df.withColumn("_anchors", F.slice(F.sort_array(F.array_distinct(F.array_compact(kmers))), 1, ANCHORS))
     whole = F.when(F.size("_words") > 0, F.xxhash64("_words")).otherwise(F.xxhash64(text))
     anchors = F.when(F.coalesce(F.col(text), F.lit("")) == "", F.array().cast("array<bigint>")).when(
         F.size("_anchors") == 0, F.array(whole)).otherwise(F.col("_anchors"))
@@ -39,17 +39,10 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of anchors that two fingerprints have in common, from 0 to 1; 1 for equal ones.
-
-    Twice the common anchors over all anchors, among the hashes that both
-    fingerprints reach to.
-    """
-    digits = 16
-    reach = lambda x: F.when(F.length(x) >= digits * ANCHORS, F.right(x, F.lit(digits))).otherwise(F.lit("G"))
-    limit = F.least(reach(a), reach(b))
-    near = lambda x: F.filter(F.regexp_extract_all(x, F.lit("([0-9A-F]{16})"), F.lit(1)), lambda h: h <= limit)
-    both = 2.0 * F.size(F.array_intersect(near(a), near(b)))
-    return F.when(a == b, F.lit(1.0)).otherwise(F.coalesce(F.try_divide(both, F.size(near(a)) + F.size(near(b))), F.lit(0.0)))
+    """Twice the anchors that two fingerprints have in common over all their anchors, from 0 to 1; 1 for equal ones."""
+    anchors = lambda x: F.regexp_extract_all(x, F.lit("([0-9A-F]{16})"), F.lit(1))
+    both = 32.0 * F.size(F.array_intersect(anchors(a), anchors(b)))
+    return F.when(a == b, F.lit(1.0)).otherwise(both / F.greatest(F.length(a) + F.length(b), F.lit(1)))
 
 
 def with_next(df: DataFrame, key: str, columns: dict[str, str], parts: int | None = None) -> DataFrame:

@@ -40,10 +40,10 @@ def measure(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("d
                     lambda x, i: F.xxhash64(x, *(w(i + k) for k in range(1, WINDOW))))))
     # windows in order of their hashes; only texts that have equal ones need this
     some = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    step = step.withColumn("_sorted", F.when(some, F.array_sort(F.transform(
+    step = step.withColumn("_sorted", F.when(some, F.sort_array(F.transform(
         "_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
     near = lambda k: F.get("_sorted", k)["h"]
-    step = step.withColumn("_starts", F.array_sort(F.transform(F.filter(
+    step = step.withColumn("_starts", F.sort_array(F.transform(F.filter(
         "_sorted", lambda s, k: F.coalesce(s["h"] == F.when(k > 0, near(k - 1)), F.lit(False))
         | F.coalesce(s["h"] == near(k + 1), F.lit(False))), lambda s: s["i"])))
     covered = F.aggregate(F.transform("_starts", lambda s, k: F.least(
