@@ -14,7 +14,7 @@ ANCHORS = 64
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the fingerprint of column ``text``: its anchors as 16 hexadecimal digits each, in order of hash.
+    """Add the fingerprint of column ``text``: the hashes of its anchors in ascending order.
 
     A run of ``K`` words is an anchor if the smallest hash among its inner runs
     of ``S`` words is the first or the last one (a closed syncmer), so whether
@@ -34,15 +34,18 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     whole = F.when(F.size("_words") > 0, F.xxhash64("_words")).otherwise(F.xxhash64(text))
     anchors = F.when(F.coalesce(F.col(text), F.lit("")) == "", F.array().cast("array<bigint>")).when(
         F.size("_anchors") == 0, F.array(whole)).otherwise(F.col("_anchors"))
-    spell = F.transform(anchors, lambda h: F.lpad(F.hex(h), 16, "0"))
-    return df.withColumn(name, F.array_join(spell, "")).drop("_words", "_inner", "_anchors")
+    return df.withColumn(name, anchors).drop("_words", "_inner", "_anchors")
+
+
+def spelled(fingerprint: Column) -> Column:
+    """The fingerprint as text, 16 hexadecimal digits for each anchor."""
+    return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Twice the anchors that two fingerprints have in common over all their anchors, from 0 to 1; 1 for equal ones."""
-    anchors = lambda x: F.regexp_extract_all(x, F.lit("([0-9A-F]{16})"), F.lit(1))
-    both = 32.0 * F.size(F.array_intersect(anchors(a), anchors(b)))
-    return F.when(a == b, F.lit(1.0)).otherwise(both / F.greatest(F.length(a) + F.length(b), F.lit(1)))
+    both = 2.0 * F.size(F.array_intersect(a, b))
+    return F.when(a == b, F.lit(1.0)).otherwise(both / F.greatest(F.size(a) + F.size(b), F.lit(1)))
 
 
 def with_next(df: DataFrame, key: str, columns: dict[str, str], parts: int | None = None) -> DataFrame:

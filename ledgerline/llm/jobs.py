@@ -48,7 +48,9 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     edited = F.concat(F.left("text", n - half), F.left("next_text", half))
     docs = docs.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
     docs = fingerprints.with_fingerprint(docs, "edited", "edited_fingerprint")
-    return docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+    return docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                       fingerprints.spelled(F.col("fingerprint")).alias("fingerprint"),
+                       fingerprints.spelled(F.col("edited_fingerprint")).alias("edited_fingerprint"),
                        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
 

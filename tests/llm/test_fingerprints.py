@@ -18,8 +18,8 @@ def test_next_row_in_descending_order(spark):
 
 
 def test_equal_texts_and_changed_texts(spark, odd_docs):
-    got = {r.doc_id: r.f for r in with_fingerprint(odd_docs, "text", "f").collect()}
-    assert got[1] == got[2] == "" and got[6] == got[7] and len(set(got.values())) == len(got) - 2
+    got = {r.doc_id: tuple(r.f) for r in with_fingerprint(odd_docs, "text", "f").collect()}
+    assert got[1] == got[2] == () and got[6] == got[7] and len(set(got.values())) == len(got) - 2
     body = " ".join(f"w{i * i % 997}x{i}" for i in range(400))
     pairs = [(body, body, 1.0, 1.0), (body, body.replace("x7 ", "x8 "), 0.8, 1.0),
              (body, "other " * 30 + "text", 0.0, 0.0), ("", "", 1.0, 1.0), ("a", "", 0.0, 0.0)]
