@@ -192,7 +192,7 @@ def monthly_customer_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_label_pivot_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoice counts per month for every customer label, one column per label."""
+    """Invoice counts per month for every customer label, one row per month and label."""
     return customers.customer_label_pivot_all(_t(spark, tables_dir))
 
 

@@ -4,11 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.functions import bracket_label, date_text, month_start, starts_with_ci
 from ledgerline.operators.ranking import top_n_per_group
@@ -19,10 +16,6 @@ from ledgerline.sources import Tables
 ADDRESS_COLUMNS = ("delivery_address_line1", "delivery_address_line2",
                    "postal_address_line1", "postal_address_line2")
 
-# Upper bound on the number of label columns a wide pivot may produce
-# (the same bound Spark applies when it discovers pivot values itself).
-MAX_PIVOT_COLUMNS = 10000
-
 
 def customer_addresses(t: Tables, prefix: str = "Quillfeather Toys") -> DataFrame:
     """Each non-null address line of customers whose name begins with ``prefix``, one per row.
@@ -116,48 +109,15 @@ def monthly_customer_pivot(t: Tables, lo: int = 2, hi: int = 6,
 
 
 def customer_label_pivot_all(t: Tables) -> DataFrame:
-    """Invoice counts per month for every customer label, one column per label.
-
-    Counts are computed per (month, label) by Spark.  Only the sorted list
-    of distinct labels - at most one per customer, taken from the customer
-    table - comes to the driver to name the columns; more than
-    ``MAX_PIVOT_COLUMNS`` labels is refused rather than silently cut.  The
-    counts of a month are gathered as (label position, count) lists - one
-    row per month, bounded by the label count - and spread into a dense row
-    by a vectorized step, because a row expression per label column (or a
-    pivot over thousands of values) costs more to plan and compile than the
-    data itself.  Columns are named positionally, so labels that differ
-    only in letter case stay separate columns.  Columns: month_start, then one count per label in
-    label order (0 when the label has no invoice that month).
+    """Invoice counts per month for every customer label, one row per month and label.
+
+    The number of labels grows with the customers, so they are rows, not
+    columns; :func:`monthly_customer_pivot` has columns for chosen labels.
+    Columns: month_start, label, invoices; months without an invoice for a
+    label have no row.
     """
-    labels_df = t.customers.select(bracket_label(F.col("customer_name")).alias("label")) \
-        .where(F.col("label").isNotNull()).distinct()
-    labels = [r.label for r in labels_df.orderBy("label").limit(MAX_PIVOT_COLUMNS + 1).collect()]
-    if len(labels) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"more than {MAX_PIVOT_COLUMNS} customer labels; use the per-month counts instead")
-    positions = t.spark.createDataFrame(list(enumerate(labels)), "slot int, label string")
-    counts = _labelled_invoices(t).groupBy("month_start", "label").agg(F.count(F.lit(1)).alias("invoices"))
-    # The label list has a checked size bound, so it is broadcast.
-    slotted = counts.join(F.broadcast(positions), "label", "inner")
-    per_month = slotted.groupBy("month_start").agg(
-        F.collect_list("slot").alias("slots"), F.collect_list("invoices").alias("counts"))
-    width = len(labels)
-    schema = T.StructType([T.StructField("month_start", T.DateType()),
-                           *[T.StructField(label, T.LongType(), False) for label in labels]])
-
-    def spread(batches):
-        # One row per month, holding at most one entry per label (a bounded list):
-        # place each count at its label's position in a dense row.  Integer
-        # column labels make Spark match the output columns by position.
-        for pdf in batches:
-            dense = np.zeros((len(pdf), width), dtype="int64")
-            for row, (slots, values) in enumerate(zip(pdf["slots"], pdf["counts"])):
-                dense[row, np.asarray(slots, dtype="int64")] = np.asarray(values, dtype="int64")
-            out = pd.DataFrame(dense, columns=range(1, width + 1))
-            out.insert(0, 0, pdf["month_start"].values)
-            yield out
-
-    return per_month.orderBy("month_start").mapInPandas(spread, schema)
+    return _labelled_invoices(t).where(F.col("label").isNotNull()).groupBy("month_start", "label").agg(
+        F.count(F.lit(1)).alias("invoices"))
 
 
 def customer_revenue_month_pivot(t: Tables, year: int = 2015) -> DataFrame:

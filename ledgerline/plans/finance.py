@@ -61,14 +61,14 @@ def item_monthly_profit(t: Tables) -> DataFrame:
     """Per stock item and invoice month: invoiced units, sales value, profit and margin.
 
     Distinct invoice lines of known invoices; unknown stock items are kept
-    (their name is null).  sales_value is the sum of extended_price and
-    profit the sum of line_profit; margin is profit / sales_value as
+    (their name is null).  sales_value is the sum of extended_price
+    without the tax in it, profit the sum of line_profit; margin is profit / sales_value as
     decimal(9,4), null when the sales value is 0.
     """
-    rows = sales_lines(t, "stock_item_id", "quantity", "extended_price", "line_profit")
+    rows = sales_lines(t, "stock_item_id", "quantity", "extended_price", "tax_amount", "line_profit")
     monthly = rows.groupBy("stock_item_id", month_start(F.col("invoice_date")).alias("month_start")).agg(
         F.sum("quantity").alias("units"),
-        F.sum("extended_price").alias("sales_value"),
+        (F.sum("extended_price") - F.sum("tax_amount")).cast("decimal(28,2)").alias("sales_value"),
         F.sum("line_profit").alias("profit"))
     names = t.stock_items.select("stock_item_id", "stock_item_name")
     margin = F.when(F.col("sales_value") != 0, (F.col("profit") / F.col("sales_value")).cast("decimal(9,4)"))

@@ -1,8 +1,8 @@
 -- Per stock item and invoice month: units, sales value, profit and margin.
-WITH l AS (SELECT DISTINCT invoice_line_id, invoice_id, stock_item_id, quantity, extended_price, line_profit
+WITH l AS (SELECT DISTINCT invoice_line_id, invoice_id, stock_item_id, quantity, extended_price, tax_amount, line_profit
            FROM invoice_lines),
 m AS (SELECT l.stock_item_id, CAST(date_trunc('month', i.invoice_date) AS DATE) AS month_start,
-             CAST(sum(l.quantity) AS BIGINT) AS units, sum(l.extended_price) AS sales_value, sum(l.line_profit) AS profit
+             CAST(sum(l.quantity) AS BIGINT) AS units, sum(l.extended_price - l.tax_amount) AS sales_value, sum(l.line_profit) AS profit
       FROM l JOIN invoices i ON i.invoice_id = l.invoice_id GROUP BY 1, 2)
 SELECT m.stock_item_id, s.stock_item_name, m.month_start, m.units,
        CAST(m.sales_value AS DECIMAL(28,2)) AS sales_value, CAST(m.profit AS DECIMAL(28,2)) AS profit,

@@ -4,12 +4,8 @@ A month closes ``lateness_days`` after its last day, measured on the line's
 own arrival time (``last_edited_when``, as ``arrived_at``).  Lines arriving after their month
 closed are set aside in a late-lines table instead of changing the month.
 Because the decision uses each row's own timestamps, a replayed batch makes
-the same decision.  Repeated copies of a line are dropped while the line is
-within the watermark, which bounds the de-duplication state.  The watermark
-follows arrival stamps, so it only discards a row whose own arrival stamp is
-more than the lateness limit behind the newest arrival already processed (a
-file delivered far out of order); Spark counts such rows in the query
-progress as dropped by the watermark.
+the same decision.  Each line id counts once, however far apart or out of order
+its copies arrive: no line is dropped by a watermark.
 """
 
 from __future__ import annotations
@@ -24,11 +20,9 @@ from ledgerline.streaming.sinks import read_changelog, resolve_latest, snapshot_
 
 def classify_lines(lines: DataFrame, invoices: DataFrame, lateness_days: int) -> DataFrame:
     """Stream of distinct lines of known invoices with their month and an ``is_late`` flag."""
-    # Watermarks need a zoned timestamp; the arrival stamp is read in the session zone.
     arrived = (lines.select("invoice_line_id", "invoice_id", "quantity", "unit_price",
                             F.col("last_edited_when").cast("timestamp").alias("arrived_at"))
-                    .withWatermark("arrived_at", f"{lateness_days} days")
-                    .dropDuplicatesWithinWatermark(["invoice_line_id"]))
+                    .dropDuplicates(["invoice_line_id"]))
     months = invoices.select("invoice_id", month_start(F.col("invoice_date")).alias("month_start"))
     closes_at = F.to_timestamp(F.date_add(F.add_months(F.col("month_start"), 1), lateness_days))
     return (arrived.join(months, "invoice_id", "inner")
@@ -45,29 +39,29 @@ def month_merger(months_path: str, late_path: str, snapshot_every: int = 50):
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            write_batch(batch.where(F.col("is_late")).drop("is_late"), late_path, batch_id)
-            delta = (batch.where(~F.col("is_late"))
-                          .groupBy("month_start")
-                          .agg(F.count(F.lit(1)).alias("d_lines"),
-                               F.coalesce(F.sum(line_amount(F.col("quantity"), F.col("unit_price"))),
-                                          F.lit(0)).alias("d_revenue")))
-            previous = read_changelog(spark, months_path, before_batch=batch_id)
-            if previous is None:
-                merged = delta.select("month_start", F.col("d_lines").alias("lines"),
-                                      F.col("d_revenue").cast("decimal(38,2)").alias("revenue"))
-            else:
-                prior = resolve_latest(previous, ["month_start"])
-                merged = delta.join(prior, "month_start", "left").select(
-                    "month_start",
-                    (F.col("d_lines") + F.coalesce(F.col("lines"), F.lit(0))).alias("lines"),
-                    (F.col("d_revenue") + F.coalesce(F.col("revenue"), F.lit(0))).cast("decimal(38,2)")
-                    .alias("revenue"))
-            write_batch(merged, months_path, batch_id)
-            snapshot_if_due(spark, months_path, ["month_start"], batch_id, snapshot_every)
-        finally:
-            batch.unpersist()
+        # Both outputs come from one written copy, so the stream's state is used once.
+        classified = f"{late_path.rstrip('/')}-classified"
+        write_batch(batch, classified, batch_id)
+        batch = spark.read.schema(batch.schema).parquet(f"{classified}/batch_id={batch_id}")
+        write_batch(batch.where(F.col("is_late")).drop("is_late"), late_path, batch_id)
+        delta = (batch.where(~F.col("is_late"))
+                      .groupBy("month_start")
+                      .agg(F.count(F.lit(1)).alias("d_lines"),
+                           F.coalesce(F.sum(line_amount(F.col("quantity"), F.col("unit_price"))),
+                                      F.lit(0)).alias("d_revenue")))
+        previous = read_changelog(spark, months_path, before_batch=batch_id)
+        if previous is None:
+            merged = delta.select("month_start", F.col("d_lines").alias("lines"),
+                                  F.col("d_revenue").cast("decimal(38,2)").alias("revenue"))
+        else:
+            prior = resolve_latest(previous, ["month_start"])
+            merged = delta.join(prior, "month_start", "left").select(
+                "month_start",
+                (F.col("d_lines") + F.coalesce(F.col("lines"), F.lit(0))).alias("lines"),
+                (F.col("d_revenue") + F.coalesce(F.col("revenue"), F.lit(0))).cast("decimal(38,2)")
+                .alias("revenue"))
+        write_batch(merged, months_path, batch_id)
+        snapshot_if_due(spark, months_path, ["month_start"], batch_id, snapshot_every)
     return merge
 
 

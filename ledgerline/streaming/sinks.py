@@ -14,7 +14,6 @@ size plus the changes since the last snapshot, not by the stream's age.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,19 +28,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def _exists(path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.isdir(path.replace("file:", "", 1))
-    return True
-
-
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    if not _exists(path):
-        return None
+    """The table at ``path``, or None if nothing is written there yet; other errors surface."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def latest_snapshot(spark: SparkSession, path: str, before_batch: int | None = None) -> int | None:

@@ -97,7 +97,9 @@ def _line(line_id, invoice_id, qty, price, arrived):
             decimal.Decimal("0"), decimal.Decimal("0"), decimal.Decimal("0"), arrived)
 
 
-def test_lateness_sets_late_lines_aside(spark):
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_lateness_sets_late_lines_aside(spark, broadcast):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     base = tempfile.mkdtemp(prefix="late-test-")
     source = f"{base}/source"
     invoices = spark.createDataFrame(
@@ -109,6 +111,8 @@ def test_lateness_sets_late_lines_aside(spark):
         [_line(11, 1, 1, "3.00", dt.datetime(2015, 1, 12)), _line(20, 2, 4, "1.00", dt.datetime(2015, 2, 5))],
         [_line(12, 1, 7, "2.00", dt.datetime(2015, 4, 20)), _line(30, 3, 1, "9.99", dt.datetime(2015, 4, 21)),
          _line(99, 42, 1, "1.00", dt.datetime(2015, 4, 21))],
+        # Stamped in January but delivered last: it still counts in its month.
+        [_line(13, 1, 1, "1.00", dt.datetime(2015, 1, 20))],
     ]
     schema = SCHEMAS["invoice_lines"]
     for i, rows in enumerate(files):
@@ -121,10 +125,11 @@ def test_lateness_sets_late_lines_aside(spark):
     lateness.run_revenue_with_lateness(classified, f"{base}/months", f"{base}/late", f"{base}/ck").awaitTermination()
     months = {r.month_start: (r.lines, r.revenue, r.late_lines)
               for r in lateness.read_months(spark, f"{base}/months", f"{base}/late").collect()}
-    assert months[dt.date(2015, 1, 1)] == (2, decimal.Decimal("13.00"), 1)
+    assert months[dt.date(2015, 1, 1)] == (3, decimal.Decimal("14.00"), 1)
     assert months[dt.date(2015, 2, 1)] == (1, decimal.Decimal("4.00"), 0)
     assert months[dt.date(2015, 3, 1)] == (1, decimal.Decimal("9.99"), 0)
     assert len(months) == 3
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_lateness_stream_resumes_and_loses_nothing(spark, root):

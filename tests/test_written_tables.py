@@ -1,6 +1,6 @@
 """Jobs that write tables: load checks, month rebuilds and the quarantine split."""
 
-import os
+import shutil
 import tempfile
 
 import pyarrow as pa
@@ -34,7 +34,7 @@ def test_load_fails_on_schema_drift(spark, root, change):
     source = tempfile.mkdtemp(prefix="drift-")
     for name in TABLE_NAMES:
         if name != "people":
-            os.link(table_path(f"{root}/sf0.001", name), table_path(source, name))
+            shutil.copyfile(table_path(f"{root}/sf0.001", name), table_path(source, name))
     people = pq.read_table(table_path(f"{root}/sf0.001", "people"))
     if change == "drop":
         people = people.drop(["full_name"])
