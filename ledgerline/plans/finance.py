@@ -66,9 +66,10 @@ def item_monthly_profit(t: Tables) -> DataFrame:
     decimal(9,4), null when the sales value is 0.
     """
     rows = sales_lines(t, "stock_item_id", "quantity", "extended_price", "tax_amount", "line_profit")
+    rows = rows.withColumn("net_price", (F.col("extended_price") - F.col("tax_amount")).cast("decimal(18,2)"))
     monthly = rows.groupBy("stock_item_id", month_start(F.col("invoice_date")).alias("month_start")).agg(
         F.sum("quantity").alias("units"),
-        (F.sum("extended_price") - F.sum("tax_amount")).cast("decimal(28,2)").alias("sales_value"),
+        F.sum("net_price").alias("sales_value"),
         F.sum("line_profit").alias("profit"))
     names = t.stock_items.select("stock_item_id", "stock_item_name")
     margin = F.when(F.col("sales_value") != 0, (F.col("profit") / F.col("sales_value")).cast("decimal(9,4)"))
