@@ -1,11 +1,12 @@
 """Run one job from the command line.
 
     python -m ledgerline list
-    python -m ledgerline run <job> <tables_dir> [--out <path>] [--show <rows>]
+    python -m ledgerline run <job> <tables_dir> [--out <path>] [--show <rows>] [--target <path>]
     spark-submit ledgerline/__main__.py run <job> <tables_dir> --out <path>
 
 With ``--out`` the result is written as Parquet (replacing that folder);
-otherwise the first ``--show`` rows are printed.
+otherwise the first ``--show`` rows are printed.  ``--target`` names the folder
+of a job that writes tables or runs a stream, to replace or continue earlier work.
 """
 
 from __future__ import annotations
@@ -32,14 +33,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir", help="folder holding <table>.parquet for the twelve tables")
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    run.add_argument("--target", help="folder in which a job that writes keeps its tables")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in job_names():
             doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
             print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
+    job = getattr(jobs, args.job)
+    if args.target and "target_dir" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} writes no tables of its own")
     spark = build_session()
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **({"target_dir": args.target} if args.target else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -2,8 +2,10 @@
 
 Each job reads the tables of ``tables_dir`` and runs its report with the
 standard parameters.  Jobs that write tables (loading, fact tables, quarantine,
-streams) write into a fresh folder under the session's shared work folder
-(``spark.checkpoint.dir``) and return the written result read back.
+streams) write into ``target_dir`` and return the written result read back.
+Given the same folder again they replace what an earlier run wrote, or, for
+streams, go on from there; by default it is a fresh folder under the session's
+shared work folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -367,69 +369,69 @@ def orphan_invoice_lines(spark, tables_dir):
 
 
 # written tables
-def load_wholesale_tables(spark, tables_dir):
+def load_wholesale_tables(spark, tables_dir, target_dir=None):
     """Loads the twelve tables into typed, de-duplicated tables; returns the row counts."""
-    return _load(spark, tables_dir, new_run_dir(spark, "typed-tables"))
+    return _load(spark, tables_dir, target_dir or new_run_dir(spark, "typed-tables"))
 
 
-def invoice_sales_fact(spark, tables_dir):
-    """Writes the invoiced-sales fact table partitioned by month and returns it."""
-    out = new_run_dir(spark, "invoice-sales-fact")
-    built = facts.invoice_sales_fact(_t(spark, tables_dir))
-    facts.write_by_month(built, out, "invoice_month", "invoice_line_id")
+def invoice_sales_fact(spark, tables_dir, target_dir=None, months=None):
+    """Writes the invoiced-sales fact table partitioned by month, or only ``months`` of it, and returns it."""
+    out = target_dir or new_run_dir(spark, "invoice-sales-fact")
+    built = facts.invoice_sales_fact(_t(spark, tables_dir), months)
+    facts.write_by_month(built, out, "invoice_month", "invoice_line_id", months)
     return spark.read.parquet(out).select(*built.columns)
 
 
-def order_sales_fact(spark, tables_dir):
-    """Writes the ordered-sales fact table partitioned by month and returns it."""
-    out = new_run_dir(spark, "order-sales-fact")
-    built = facts.order_sales_fact(_t(spark, tables_dir))
-    facts.write_by_month(built, out, "order_month", "order_line_id")
+def order_sales_fact(spark, tables_dir, target_dir=None, months=None):
+    """Writes the ordered-sales fact table partitioned by month, or only ``months`` of it, and returns it."""
+    out = target_dir or new_run_dir(spark, "order-sales-fact")
+    built = facts.order_sales_fact(_t(spark, tables_dir), months)
+    facts.write_by_month(built, out, "order_month", "order_line_id", months)
     return spark.read.parquet(out).select(*built.columns)
 
 
-def invoice_totals(spark, tables_dir):
+def invoice_totals(spark, tables_dir, target_dir=None):
     """Writes the invoice totals table for reuse and returns it."""
-    out = new_run_dir(spark, "invoice-totals")
+    out = target_dir or new_run_dir(spark, "invoice-totals")
     facts.write_table(facts.invoice_totals(_t(spark, tables_dir)), out)
     return spark.read.parquet(out)
 
 
-# streams: each job runs its stream over the table's files until caught up,
-# in a fresh folder, and returns the upserted result table.
-def _run_stream(spark, name, updates, keys, finish):
-    base = new_run_dir(spark, name)
+# streams: each job runs its stream over the table's files until caught up
+# and returns the upserted result table.
+def _run_stream(spark, name, updates, keys, finish, target_dir):
+    base = target_dir or new_run_dir(spark, name)
     result = StreamResult(checkpoint=f"{base}/checkpoint", table=f"{base}/table", keys=keys)
     run_upsert(updates, result).awaitTermination()
     return finish(read_result(spark, result, updates))
 
 
-def invoice_revenue_stream(spark, tables_dir):
+def invoice_revenue_stream(spark, tables_dir, target_dir=None):
     """Streams invoice lines into monthly revenue (each line id once) and returns the month table."""
     updates = aggregates.invoice_revenue_updates(table_stream(spark, tables_dir, "invoice_lines"),
                                                  _t(spark, tables_dir).invoices)
     return _run_stream(spark, "invoice-revenue-stream", updates, ["month_start"],
-                       aggregates.invoice_revenue_table)
+                       aggregates.invoice_revenue_table, target_dir)
 
 
-def customer_balance_stream(spark, tables_dir):
+def customer_balance_stream(spark, tables_dir, target_dir=None):
     """Streams customer transactions into per-customer balances and returns the balance table."""
     updates = aggregates.customer_balance_updates(table_stream(spark, tables_dir, "customer_transactions"))
     return _run_stream(spark, "customer-balance-stream", updates, ["customer_id"],
-                       aggregates.customer_balance_table)
+                       aggregates.customer_balance_table, target_dir)
 
 
-def item_units_stream(spark, tables_dir):
+def item_units_stream(spark, tables_dir, target_dir=None):
     """Streams order lines into units per order month and item and returns the result table."""
     updates = aggregates.item_units_updates(table_stream(spark, tables_dir, "order_lines"),
                                             _t(spark, tables_dir).sales_orders)
     return _run_stream(spark, "item-units-stream", updates, ["month_start", "stock_item_id"],
-                       aggregates.item_units_table)
+                       aggregates.item_units_table, target_dir)
 
 
-def invoice_revenue_stream_watermarked(spark, tables_dir, lateness_days: int = 31):
+def invoice_revenue_stream_watermarked(spark, tables_dir, lateness_days: int = 31, target_dir=None):
     """Streams monthly revenue, closing each month 31 days after it ends; late lines are set aside."""
-    base = new_run_dir(spark, "invoice-revenue-watermarked")
+    base = target_dir or new_run_dir(spark, "invoice-revenue-watermarked")
     classified = lateness.classify_lines(table_stream(spark, tables_dir, "invoice_lines"),
                                          _t(spark, tables_dir).invoices, lateness_days)
     lateness.run_revenue_with_lateness(classified, f"{base}/months", f"{base}/late_lines",

@@ -77,24 +77,28 @@ def order_line_rollup(t: Tables, lines: DataFrame | None = None) -> DataFrame:
     )
 
 
-def invoices_with_totals(t: Tables, *invoice_cols: str) -> DataFrame:
-    """Invoices that have lines, with their line rollup."""
+def invoices_with_totals(t: Tables, *invoice_cols: str, invoice_filter=None) -> DataFrame:
+    """Invoices that have lines, with their line rollup; ``invoice_filter`` limits both to some invoices."""
     cols = invoice_cols or ("invoice_id", "invoice_date", "customer_id", "salesperson_person_id")
     invoices = t.invoices.select(*dict.fromkeys(("invoice_id", *cols)))
-    return invoices.join(invoice_line_rollup(t), "invoice_id", "inner")
+    if invoice_filter is None:
+        return invoices.join(invoice_line_rollup(t), "invoice_id", "inner")
+    invoices = invoices.where(invoice_filter)
+    return invoices.join(invoice_line_rollup(t, invoices), "invoice_id", "inner")
 
 
 def sales_lines(t: Tables, *line_cols: str, invoice_filter=None) -> DataFrame:
     """Distinct invoice lines joined to their invoice (unknown invoices drop out).
 
     Adds invoice_date and customer_id; ``invoice_filter`` is applied to the
-    invoices before the join so that it reaches the invoice scan.
+    invoices before the join so that it reaches the invoice scan, and only the
+    lines of those invoices are then searched for repeats.
     """
-    lines = distinct_invoice_lines(t, "invoice_id", *line_cols)
     invoices = t.invoices.select("invoice_id", "invoice_date", "customer_id")
     if invoice_filter is not None:
-        invoices = invoices.where(invoice_filter)
-    return lines.join(invoices, "invoice_id", "inner")
+        lines = t.invoice_lines.select("invoice_line_id", "invoice_id", *line_cols)
+        return unique_by_id(lines.join(invoices.where(invoice_filter), "invoice_id", "inner"), "invoice_line_id")
+    return distinct_invoice_lines(t, "invoice_id", *line_cols).join(invoices, "invoice_id", "inner")
 
 
 def mean_price(price_sum: str, price_count: str):

@@ -122,8 +122,7 @@ def customer_label_pivot_all(t: Tables) -> DataFrame:
 
 def customer_revenue_month_pivot(t: Tables, year: int = 2015) -> DataFrame:
     """Per known customer with lines invoiced in ``year``: revenue of each month as m01..m12."""
-    per_invoice = invoices_with_totals(t, "invoice_date", "customer_id") \
-        .where(in_year("invoice_date", year))
+    per_invoice = invoices_with_totals(t, "invoice_date", "customer_id", invoice_filter=in_year("invoice_date", year))
     per_invoice = per_invoice.withColumn("month", F.month("invoice_date"))
     names = [f"m{m:02d}" for m in range(1, 13)]
     wide = pivot_agg(per_invoice, ["customer_id"], "month", list(range(1, 13)),

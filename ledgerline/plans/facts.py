@@ -2,14 +2,17 @@
 
 Builders return lazy DataFrames; the ``write_*`` functions store them.  The
 fact tables are partitioned by month and written with dynamic partition
-overwrite, so rebuilding some months replaces exactly those months.
+overwrite, so rebuilding some months replaces exactly those months; months
+that have no rows any more are emptied.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.functions import line_amount, month_start
@@ -22,7 +25,7 @@ def _month_filter(date_col: str, months: Sequence | None):
     if not months:
         return None
     starts = sorted({parse_month(m) for m in months})
-    return month_start(F.col(date_col)).isin(starts)
+    return reduce(or_, [(F.col(date_col) >= F.lit(s)) & (F.col(date_col) < F.add_months(F.lit(s), 1)) for s in starts])
 
 
 def invoice_sales_fact(t: Tables, months: Sequence | None = None) -> DataFrame:
@@ -36,9 +39,10 @@ def invoice_sales_fact(t: Tables, months: Sequence | None = None) -> DataFrame:
     wanted = _month_filter("invoice_date", months)
     if wanted is not None:
         invoices = invoices.where(wanted)
-    lines = t.invoice_lines.select("invoice_line_id", "invoice_id", "stock_item_id", "quantity", "unit_price") \
-        .dropDuplicates(["invoice_line_id"])
-    rows = (lines.join(invoices, "invoice_id", "inner")
+    lines = t.invoice_lines.select("invoice_line_id", "invoice_id", "stock_item_id", "quantity", "unit_price")
+    if wanted is not None:
+        lines = lines.join(invoices.select("invoice_id"), "invoice_id", "left_semi")
+    rows = (lines.dropDuplicates(["invoice_line_id"]).join(invoices, "invoice_id", "inner")
                  .join(t.customers.select("customer_id", "customer_name"), "customer_id", "left")
                  .join(t.stock_items.select("stock_item_id", "stock_item_name"), "stock_item_id", "left"))
     return rows.select(
@@ -56,8 +60,10 @@ def order_sales_fact(t: Tables, months: Sequence | None = None) -> DataFrame:
     if wanted is not None:
         orders = orders.where(wanted)
     lines = t.order_lines.select("order_line_id", "order_id", "stock_item_id", "quantity", "picked_quantity",
-                                 "unit_price").dropDuplicates(["order_line_id"])
-    rows = (lines.join(orders, "order_id", "inner")
+                                 "unit_price")
+    if wanted is not None:
+        lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
+    rows = (lines.dropDuplicates(["order_line_id"]).join(orders, "order_id", "inner")
                  .join(t.customers.select("customer_id", "customer_name", "delivery_city_id"), "customer_id", "left")
                  .join(t.stock_items.select("stock_item_id", "stock_item_name"), "stock_item_id", "left"))
     return rows.select(
@@ -75,21 +81,31 @@ def invoice_totals(t: Tables) -> DataFrame:
         F.col("units").cast("bigint").alias("units"), "invoice_total")
 
 
-def write_by_month(df: DataFrame, path: str, month_col: str, order_col: str | None = None) -> None:
+def write_by_month(df: DataFrame, path: str, month_col: str, order_col: str | None = None,
+                   months: Sequence | None = None) -> None:
     """Write ``df`` partitioned by ``month_col``, replacing only the months present in ``df``.
 
+    ``months``, those that ``df`` was built for, are replaced even where ``df``
+    has no rows for them: such a month is then empty.
+
     Rows are range partitioned on (month, ``order_col``) before the write:
     a month larger than one task can handle is split across several tasks,
     each task writes files for only a few months, and rows are clustered by
     ``order_col`` inside each month.
     """
     keys = [month_col] + ([order_col] if order_col else [])
+    wanted = sorted({parse_month(m) for m in months or ()})
+    written = Observation()
     (df.repartitionByRange(*keys)
        .sortWithinPartitions(*keys)
+       .observe(written, *[F.max(F.col(month_col) == F.lit(m)).alias(str(m)) for m in wanted] or [F.count(F.lit(1)).alias("rows")])
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(month_col)
        .parquet(path))
+    for month in wanted:
+        if not written.get.get(str(month)):
+            df.drop(month_col).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{month_col}={month}")
 
 
 def write_table(df: DataFrame, path: str) -> None:

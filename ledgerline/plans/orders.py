@@ -14,11 +14,10 @@ ITEM_217_NAME = "Ceramic mug (Yellow) el-217"
 
 
 def _qualifying_lines(t: Tables, price, quantity) -> DataFrame:
-    """Distinct picked order lines priced above ``price`` or ordered above ``quantity``."""
-    lines = t.order_lines.where(
+    """Picked order lines priced above ``price`` or ordered above ``quantity``, repeats included."""
+    return t.order_lines.where(
         F.col("picking_completed_when").isNotNull()
         & ((F.col("unit_price") > F.lit(price)) | (F.col("quantity") > F.lit(quantity))))
-    return lines.dropDuplicates(["order_line_id"])
 
 
 def picked_order_lines(t: Tables, price=100, quantity=20) -> DataFrame:
@@ -27,7 +26,7 @@ def picked_order_lines(t: Tables, price=100, quantity=20) -> DataFrame:
     The line must be picked; a null price fails only the price test.  The
     two picking and two edit timestamps are prefixed order_ and line_.
     """
-    lines = _qualifying_lines(t, price, quantity) \
+    lines = _qualifying_lines(t, price, quantity).distinct() \
         .withColumnRenamed("picking_completed_when", "line_picking_completed_when") \
         .withColumnRenamed("last_edited_when", "line_last_edited_when")
     orders = t.sales_orders \

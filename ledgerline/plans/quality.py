@@ -28,13 +28,13 @@ def _flag_orphans(lines: DataFrame, parent: DataFrame, parent_key: str, parent_r
 
 def flag_order_line_orphans(t: Tables) -> DataFrame:
     """All distinct order lines with reason 'unknown_order', 'unknown_item', both, or null."""
-    lines = t.order_lines.dropDuplicates(["order_line_id"])
+    lines = t.order_lines.distinct()
     return _flag_orphans(lines, t.sales_orders, "order_id", "unknown_order", t.stock_items)
 
 
 def flag_invoice_line_orphans(t: Tables) -> DataFrame:
     """All distinct invoice lines with reason 'unknown_invoice', 'unknown_item', both, or null."""
-    lines = t.invoice_lines.dropDuplicates(["invoice_line_id"])
+    lines = t.invoice_lines.distinct()
     return _flag_orphans(lines, t.invoices, "invoice_id", "unknown_invoice", t.stock_items)
 
 
@@ -75,27 +75,28 @@ def key_conflicts(t: Tables) -> DataFrame:
 def column_null_profile(t: Tables) -> DataFrame:
     """Rows, nulls and distinct non-null values of every declared column of the twelve tables.
 
-    Each table is read once and every cell becomes a (table, column, value)
-    row, with the value as text (a one-to-one rendering within a column's
-    type, so text compares byte for byte).  A first aggregation per
-    (table, column, value) removes repeats before the shuffle; a second,
-    small one per (table, column) counts rows, nulls and distinct values.
-    This is one pass and two aggregations for all tables, instead of one job
-    per column.
+    Rows and nulls are plain counts, one result row per table, so an empty
+    table has a row for each column too.  Only non-null values, as text (one
+    rendering for each value of a column's type), are shuffled to count the
+    distinct ones.
     """
-    cells = []
+    counts, values = [], []
     for table in TABLE_NAMES:
         columns = [f.name for f in SCHEMAS[table].fields]
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                          for c in columns])
-        cells.append(t[table].select(F.lit(table).alias("table_name"), F.explode(pairs).alias("_cell"))
-                     .select("table_name", "_cell.column_name", "_cell.value"))
-    values = reduce(DataFrame.unionByName, cells) \
-        .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_copies"))
-    return values.groupBy("table_name", "column_name").agg(
-        F.sum("_copies").cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_copies"))), F.lit(0)).cast("bigint").alias("nulls"),
-        F.count("value").alias("distinct_values"))
+        totals = t[table].agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"n_{c}") for c in columns])
+        filled = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("filled"))
+                                     for c in columns]))
+        counts.append(totals.select(F.lit(table).alias("table_name"), "rows", filled.alias("_count"))
+                      .select("table_name", "_count.column_name", "rows", "_count.filled"))
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                    for c in columns]))
+        values.append(t[table].select(F.lit(table).alias("table_name"), cells.alias("_cell"))
+                      .select("table_name", "_cell.column_name", "_cell.value").where(F.col("value").isNotNull()))
+    distinct = reduce(DataFrame.unionByName, values).distinct().groupBy("table_name", "column_name") \
+        .agg(F.count(F.lit(1)).alias("_distinct"))
+    return reduce(DataFrame.unionByName, counts).join(distinct, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "rows", (F.col("rows") - F.col("filled")).alias("nulls"),
+        F.coalesce("_distinct", F.lit(0)).alias("distinct_values"))
 
 
 def late_arrivals(t: Tables) -> DataFrame:

@@ -42,11 +42,12 @@ def high_revenue_months(t: Tables, threshold=4600000) -> DataFrame:
 def high_revenue_months_filled(t: Tables, threshold=4600000, start_month="2013-01",
                                end_month="2016-12") -> DataFrame:
     """High-revenue months plus a zero row for every month of the range without any sales."""
-    monthly = _monthly_revenue(t)
-    high = monthly.where(F.col("revenue") > F.lit(threshold)).select("year", "month", "revenue")
-    empty = month_range(t.spark, start_month, end_month).join(monthly, ["year", "month"], "left_anti") \
-        .select("year", "month", F.lit(0).cast("decimal(38,2)").alias("revenue"))
-    return high.unionByName(empty).orderBy("year", "month")
+    months = month_range(t.spark, start_month, end_month).select("year", "month")
+    every = _monthly_revenue(t).select("year", "month", "revenue", "lines").join(months, ["year", "month"], "full")
+    unsold = F.col("lines").isNull()
+    return every.where(unsold | (F.col("revenue") > F.lit(threshold))).select(
+        "year", "month", F.when(unsold, F.lit(0)).otherwise(F.col("revenue")).cast("decimal(38,2)").alias("revenue")) \
+        .orderBy("year", "month")
 
 
 def monthly_price_and_revenue(t: Tables) -> DataFrame:
@@ -100,16 +101,18 @@ def low_volume_items(t: Tables, units: int = 50) -> DataFrame:
 
 def low_volume_items_filled(t: Tables, units: int = 50, start_month="2013-01",
                             end_month="2016-12") -> DataFrame:
-    """Low-volume rows plus one empty row per month of the range without any sales."""
-    sales = _item_month_sales(t)
-    low = sales.where(F.col("units") < F.lit(units)) \
-        .select("year", "month", "stock_item_name", "revenue", "first_sale_date", "units")
-    sold_months = sales.select("year", "month").distinct()
-    empty = month_range(t.spark, start_month, end_month).join(sold_months, ["year", "month"], "left_anti") \
-        .select("year", "month", F.lit(None).cast("string").alias("stock_item_name"),
-                F.lit(0).cast("decimal(38,2)").alias("revenue"),
-                F.lit(None).cast("date").alias("first_sale_date"), F.lit(0).cast("bigint").alias("units"))
-    return low.unionByName(empty)
+    """Low-volume rows plus one empty row per month of the range without any sales.
+
+    The months meet the sales per month and item name, at most one row for each
+    catalogue entry and month, so the lines are read once.
+    """
+    months = month_range(t.spark, start_month, end_month).select("year", "month")
+    every = _item_month_sales(t).join(months, ["year", "month"], "full")
+    unsold = F.col("first_sale_date").isNull()  # every invoice has a date
+    return every.where(unsold | (F.col("units") < F.lit(units))).select(
+        "year", "month", "stock_item_name",
+        F.when(unsold, F.lit(0)).otherwise(F.col("revenue")).cast("decimal(38,2)").alias("revenue"), "first_sale_date",
+        F.when(unsold, F.lit(0)).otherwise(F.col("units")).cast("bigint").alias("units"))
 
 
 def monthly_top_items(t: Tables, year: int = 2016, n: int = 2) -> DataFrame:

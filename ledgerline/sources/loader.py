@@ -30,13 +30,13 @@ def load_wholesale_tables(spark: SparkSession, source_dir: str, target_dir: str,
     # share the cluster instead of running one after another.
     with ThreadPoolExecutor(max_workers=min(len(frames), max_parallel)) as pool:
         list(pool.map(write, frames))
-    def counted(path: str, name: str, out: str) -> DataFrame:
-        return spark.read.parquet(path).agg(F.count(F.lit(1)).alias(out)) \
-            .select(F.lit(name).alias("table_name"), out)
-
-    summary = [
-        counted(table_path(source_dir, name), name, "rows_read")
-        .join(counted(table_path(target_dir, name), name, "rows_kept"), "table_name", "inner")
-        for name in frames
-    ]
-    return reduce(DataFrame.unionByName, summary)
+
+    def counted(path: str, name: str, column: str) -> DataFrame:
+        rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n"))
+        return rows.select(F.lit(name).alias("table_name"),
+                           *[(F.col("n") if c == column else F.lit(0)).cast("long").alias(c) for c in ("rows_read", "rows_kept")])
+
+    counts = [counted(table_path(folder, name), name, column) for name in frames
+              for folder, column in ((source_dir, "rows_read"), (target_dir, "rows_kept"))]
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
+        F.sum("rows_read").alias("rows_read"), F.sum("rows_kept").alias("rows_kept"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.plans import facts
-from ledgerline.sources import load_tables
+from ledgerline.sources import Tables, load_tables
 from ledgerline.sources.loader import load_wholesale_tables
 from ledgerline.sources.tables import SCHEMAS, TABLE_NAMES, table_path
 
@@ -77,3 +77,23 @@ def test_quarantine_and_clean_split_all_distinct_lines(spark, root):
     assert clean.where(F.col("reason").isNotNull()).count() == 0
     assert quarantine.select("order_line_id").intersect(clean.select("order_line_id")).count() == 0
     assert set(quarantine.columns) >= set(SCHEMAS["order_lines"].fieldNames())
+
+
+@pytest.mark.parametrize("months", [["2015-03"], ["2015-03", "2015-04"]])
+def test_rebuilding_an_emptied_month_leaves_no_rows_in_it(spark, root, months):
+    folder, out = f"{root}/sf0.001", tempfile.mkdtemp(prefix="fact-")
+    before = jobs.invoice_sales_fact(spark, folder, out).collect()
+    t = load_tables(spark, folder)
+    march = F.trunc("invoice_date", "month") == F.lit("2015-03-01").cast("date")
+    rest = Tables(spark, folder, {"invoices": t.invoices.where(~march)})
+    facts.write_by_month(facts.invoice_sales_fact(rest, months), out, "invoice_month", "invoice_line_id", months)
+    left = [r for r in before if (r.invoice_date.year, r.invoice_date.month) != (2015, 3)]
+    assert len(left) < len(before)
+    assert sorted(spark.read.parquet(out).select(*before[0].__fields__).collect()) == sorted(left)
+
+
+def test_a_job_goes_on_in_the_folder_it_is_given(spark, root):
+    folder, out = f"{root}/sf0.001", tempfile.mkdtemp(prefix="stream-")
+    first = sorted(jobs.customer_balance_stream(spark, folder, out).collect())
+    assert sorted(jobs.customer_balance_stream(spark, folder, out).collect()) == first and first
+    assert {r.batch_id for r in spark.read.parquet(f"{out}/table").select("batch_id").distinct().collect()} == {0}
