@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans import approx, catalog, customers, facts, finance, orders, people, purchasing, quality, sales
+from ledgerline.plans import approx, catalog, customers, facts, finance, flows, orders, people, purchasing, quality, sales
 from ledgerline.session import new_run_dir
 from ledgerline.sources import load_tables
 from ledgerline.sources.loader import load_wholesale_tables as _load
@@ -456,7 +456,6 @@ def item_monthly_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-
 def salesperson_customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per salesperson and month, customers invoiced and how many were also invoiced the month before."""
     return finance.salesperson_customer_retention(_t(spark, tables_dir))
@@ -468,3 +467,29 @@ def supplier_delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     Measured on the newest purchase order date in the table.
     """
     return purchasing.supplier_delivery_delays(_t(spark, tables_dir))
+
+
+def supplier_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every supplier with its fill rate, lead time and late lines."""
+    return purchasing.supplier_scorecard(_t(spark, tables_dir))
+
+
+# goods and money across tables
+def invoice_ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each invoice's line total beside the amount booked in the customer ledger."""
+    return flows.invoice_ledger_reconciliation(_t(spark, tables_dir))
+
+
+def order_to_cash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sales order with the dates of picking, invoicing, delivery and settlement."""
+    return flows.order_to_cash(_t(spark, tables_dir))
+
+
+def item_stock_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stock item and month, units received and sold and the change since the first movement."""
+    return flows.item_stock_movements(_t(spark, tables_dir))
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of stock items in the same orders, with how much more often than by chance."""
+    return flows.items_bought_together(_t(spark, tables_dir))

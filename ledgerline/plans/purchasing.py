@@ -101,3 +101,26 @@ def supplier_delivery_delays(t: Tables, as_of=None) -> DataFrame:
                         .select("supplier_id", "supplier_name", "overdue_orders", "oldest_expected_date",
                                 F.datediff(day, F.col("oldest_expected_date")).cast("int").alias("max_days_overdue"))
                         .orderBy(F.col("overdue_orders").desc(), "supplier_id"))
+
+
+def supplier_scorecard(t: Tables) -> DataFrame:
+    """Every supplier with how completely and how quickly it delivers.
+
+    fill_rate covers finalized lines and never counts more than was ordered on
+    a line, so surplus on one doesn't make up for a shortage on another.
+    mean_lead_days runs from order to last receipt; a line is late when that
+    receipt came after the expected delivery date.
+    """
+    orders = t.purchase_orders.select("purchase_order_id", "supplier_id", "order_date", "expected_delivery_date")
+    per_supplier = orders.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("purchase_orders"))
+    final = F.col("is_line_finalized")
+    ordered = F.sum(F.when(final, F.col("ordered_quantity")))
+    lines = t.purchase_order_lines.distinct().join(orders, "purchase_order_id").groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.when(ordered != 0, F.sum(F.when(final, F.least("received_quantity", "ordered_quantity"))) / ordered).alias("fill_rate"),
+        F.avg(F.datediff("last_receipt_date", "order_date")).alias("mean_lead_days"),
+        F.count_if(F.col("last_receipt_date") > F.col("expected_delivery_date")).alias("late_lines"))
+    return t.suppliers.select("supplier_id", "supplier_name").join(per_supplier, "supplier_id", "left") \
+        .join(lines, "supplier_id", "left").select(
+            "supplier_id", "supplier_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("purchase_orders", "lines")],
+            "fill_rate", "mean_lead_days", F.coalesce("late_lines", F.lit(0)).alias("late_lines"))

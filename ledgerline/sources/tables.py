@@ -90,8 +90,11 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
-# Tables whose rows may repeat; a repeated identifier always repeats the whole row.
-REPEATING_TABLES = ("order_lines", "invoice_lines", "customer_transactions")
+# Receipts of purchased goods; not part of the load of the twelve tables.
+SCHEMAS["purchase_order_lines"] = _schema(
+    ("purchase_order_line_id", _L), ("purchase_order_id", _L), ("stock_item_id", _L), ("ordered_quantity", _I),
+    ("received_quantity", _I), ("unit_price", _MONEY), ("last_receipt_date", _D), ("is_line_finalized", _B),
+    ("last_edited_when", _TS))
 
 
 def key_column(table: str) -> str:

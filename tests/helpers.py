@@ -7,7 +7,7 @@ import decimal
 
 import duckdb
 
-from ledgerline.sources.tables import TABLE_NAMES, table_path
+from ledgerline.sources.tables import SCHEMAS, table_path
 
 
 def norm(value):
@@ -36,7 +36,7 @@ def as_multiset(rows):
 
 def duckdb_rows(folder: str, sql: str):
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')")
     result = con.execute(sql)
     columns = [d[0] for d in result.description]

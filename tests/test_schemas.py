@@ -6,6 +6,11 @@ from ledgerline import jobs
 
 # Output columns of each job, as "name type" in order.
 COLUMNS = {
+    "supplier_scorecard": "supplier_id bigint, supplier_name string, purchase_orders bigint, lines bigint, fill_rate double, mean_lead_days double, late_lines bigint",
+    "invoice_ledger_reconciliation": "invoice_id bigint, is_known boolean, lines_amount decimal(38,2), ledger_amount decimal(38,2), difference decimal(38,2)",
+    "order_to_cash": "order_id bigint, customer_id bigint, order_date date, picked_date date, invoiced_date date, delivered_date date, settled_date date, days_to_settle int",
+    "item_stock_movements": "stock_item_id bigint, month_start date, received_units bigint, sold_units bigint, change_to_date bigint",
+    "items_bought_together": "item_a bigint, item_b bigint, orders_together bigint, orders_a bigint, orders_b bigint, lift double",
     "supplier_delivery_delays": "supplier_id bigint, supplier_name string, overdue_orders bigint, oldest_expected_date date, max_days_overdue int",
     "salesperson_customer_retention": "month_start date, salesperson_person_id bigint, customers bigint, retained_customers bigint, retention_rate decimal(9,4)",
     "customer_credit_exposure": "customer_id bigint, customer_name string, credit_limit decimal(18,2), open_balance decimal(28,2), over_limit decimal(28,2), open_transactions bigint",
