@@ -2,7 +2,7 @@
 
 Each job reads the tables of ``tables_dir`` and runs its report with the
 standard parameters.  Jobs that write tables (loading, fact tables, quarantine,
-streams) write into ``target_dir`` and return the written result read back.
+streams) return the written result read back; all but the quarantine write into ``target_dir``.
 Given the same folder again they replace what an earlier run wrote, or, for
 streams, go on from there; by default it is a fresh folder under the session's
 shared work folder (``spark.checkpoint.dir``).
