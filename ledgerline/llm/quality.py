@@ -70,12 +70,13 @@ class GatedAttention:
 
     NAMES = ("W", "b", "V", "U", "w", "c", "d")
 
-    def __init__(self, inputs: int, hidden: int = 16, seed: int = 7):
+    def __init__(self, inputs: int, hidden: int = 16, seed: int = 7, kind: type = np.float64):
         r = np.random.default_rng(seed)
-        normal = lambda *shape: r.normal(0, shape[0] ** -0.5, shape)
-        self.mean, self.scale = np.zeros(inputs), np.ones(inputs)
-        self.W, self.b, self.V, self.U = normal(inputs, hidden), np.zeros(hidden), normal(hidden, hidden), normal(hidden, hidden)
-        self.w, self.c, self.d = normal(hidden), normal(hidden), np.zeros(1)
+        normal = lambda *shape: r.normal(0, shape[0] ** -0.5, shape).astype(kind)
+        zeros = lambda n: np.zeros(n, kind)
+        self.mean, self.scale = zeros(inputs), zeros(inputs) + 1
+        self.W, self.b, self.V, self.U = normal(inputs, hidden), zeros(hidden), normal(hidden, hidden), normal(hidden, hidden)
+        self.w, self.c, self.d = normal(hidden), normal(hidden), zeros(1)
 
     def forward(self, x: np.ndarray, count: np.ndarray) -> tuple:
         """The chance of label 1 for each document, and what training needs besides."""
@@ -92,7 +93,7 @@ class GatedAttention:
     def gradients(self, x: np.ndarray, count: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
         """Of the mean log loss, in the order of ``NAMES``."""
         p, (x, start, h, t, g, a, z) = self.forward(x, count)
-        miss = (p - y) / len(y)
+        miss = ((p - y) / len(y)).astype(self.W.dtype)
         dz = np.repeat(miss[:, None] * self.c, count, axis=0)
         da = (h * dz).sum(axis=1)
         ds = a * (da - np.repeat(np.add.reduceat(a * da, start), count))
@@ -102,7 +103,7 @@ class GatedAttention:
 
     def fit(self, x: np.ndarray, count: np.ndarray, y: np.ndarray, steps: int = 3000, batch: int = 256, rate: float = 0.01) -> GatedAttention:
         """Adam on random batches of documents."""
-        self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-3
+        self.mean, self.scale = (v.astype(self.W.dtype) for v in (x.mean(axis=0, dtype=float), x.std(axis=0, dtype=float) + 1e-3))
         start, r = np.cumsum(count) - count, np.random.default_rng(1)
         m, v = ([np.zeros_like(getattr(self, k)) for k in self.NAMES] for _ in range(2))
         for step in range(1, steps + 1):
@@ -137,7 +138,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> GatedAtte
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(parts, pa.binary())], ["doc_id", "quality", "x"])
 
     found = sorted(rows.mapInArrow(describe, "doc_id long, quality double, x binary").collect())
-    model = GatedAttention(len(CLASSES) + 7)
+    model = GatedAttention(len(CLASSES) + 7, kind=np.float32)
     if not found:
         return model
     parts = [np.frombuffer(r.x, np.float32).reshape(-1, len(CLASSES) + 7) for r in found]
@@ -153,6 +154,6 @@ def score(docs: DataFrame, model: GatedAttention, id_col: str = "doc_id", text_c
         traits = WordTraits()
         for batch in slices(batches):
             chance, _ = model.forward(*passages(batch.column("text").to_pylist(), traits))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(chance, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(chance.astype(float), pa.float64())], ["doc_id", "score"])
 
     return texts(docs, id_col, text_col).mapInArrow(run, "doc_id long, score double")
