@@ -100,13 +100,14 @@ def choose_cutoffs(measured: DataFrame, clean: DataFrame, stratum: str = "stratu
     over = [F.count_if(values[rule] > cut).alias(f"{rule}_{i}") for rule, cuts in RULES.items() for i, cut in enumerate(cuts)]
     counts = held.groupBy(stratum).agg(F.count("*").alias("n"), *over)
 
+    def is_safe(k: Column) -> Column:
+        return (k < F.col("n") * share) & (binomial_tail(F.least(k, F.ceil(F.col("n") * share)), F.col("n"), share) <= level)
+
     def strictest(rule: str, cuts: tuple[float, ...]) -> Column:
-        found = F.lit(None).cast("double")
-        for i in reversed(range(len(cuts))):  # innermost: the last cutoff
-            k = F.col(f"{rule}_{i}")
-            safe = (k < F.col("n") * share) & (binomial_tail(F.least(k, F.ceil(F.col("n") * share)), F.col("n"), share) <= level)
-            found = F.when(safe, F.coalesce(found, F.lit(cuts[i])))
-        return found.alias(f"max_{rule}")
+        safe = F.transform(F.array(*(f"{rule}_{i}" for i in range(len(cuts)))), is_safe)
+        fails = F.array_position(safe, False)  # counted from 1; 0: none fails
+        last = F.when(fails == 0, len(cuts)).otherwise(fails - 1).cast("int")
+        return F.get(F.array(*map(F.lit, cuts)), last - 1).alias(f"max_{rule}")
 
     return counts.select(stratum, *(strictest(rule, cuts) for rule, cuts in RULES.items()))
 
