@@ -22,6 +22,8 @@ RULES: dict[str, tuple[float, ...]] = {
 }
 #: Words in a window; windows found twice count as repetition.
 WINDOW = 5
+#: Parts into which each stratum is dealt when its cutoffs are joined, so that a common one spreads over tasks.
+PARTS = 64
 
 
 def measure(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -130,6 +132,8 @@ def judge(docs: DataFrame, labels: DataFrame, stratum_col: str = "lang", max_rej
     rejected = F.lit(False)
     for rule, value in _measures().items():
         rejected |= F.coalesce(value > F.col(f"max_{rule}"), F.lit(False))
-    return measured.join(cutoffs, "stratum", "left").select(
+    dealt = measured.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    copies = cutoffs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return dealt.join(copies, ["stratum", "part"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base.alias("base_failed"), (~base & ~rejected).alias("kept"))
