@@ -83,35 +83,47 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
                              F.struct(first.alias("term"), first.alias("all")), add)["all"])
 
 
+def tightening() -> list[tuple[str, int]]:
+    """All cutoffs, as rule and place in its list, in the one order in which they are tried: each list at an even pace."""
+    return sorted(((rule, i) for rule, cuts in RULES.items() for i in range(len(cuts))), key=lambda x: (x[1] + 1) / len(RULES[x[0]]))
+
+
 def choose_cutoffs(measured: DataFrame, clean: DataFrame, stratum: str = "stratum", max_rejected: float = 0.02,
-                   confidence: float = 0.95, most_strata: int = 100) -> DataFrame:
+                   confidence: float = 0.95) -> DataFrame:
     """For each stratum, a column per rule with the strictest cutoff that is proven safe (null: none is).
 
-    ``clean`` lists the ``doc_id`` of documents labelled as good.  A cutoff is
-    safe if the exact binomial bound shows that it rejects less than its share
-    of ``max_rejected`` of them.  Within a rule, cutoffs are tried from the
-    loosest on until one fails, which needs no correction; the error chance
-    ``1 - confidence`` is divided among rules and ``most_strata`` (Bonferroni).
-    So with that confidence all rules together reject at most ``max_rejected``
-    of the good documents in every stratum.  Strata with few labels get no cutoffs.
+    ``clean`` lists the ``doc_id`` of documents labelled as good.  Cutoffs are
+    added one by one in the order of :func:`tightening`, as long as the exact
+    binomial bound shows that all rules so far together reject less than
+    ``max_rejected`` of the good documents.  The order is fixed beforehand and
+    the first failure ends it, so the steps need no correction; the error chance
+    ``1 - confidence`` is divided among the strata that have enough labels to
+    prove anything (149 with the standard values).  So with that confidence the
+    rules reject at most ``max_rejected`` of the good documents in every
+    stratum.  A stratum needs 149 good labels if it is the only one, 217 if it
+    is one of four and 366 if it is one of 80; with fewer it gets no cutoffs.
     """
-    level = (1 - confidence) / (len(RULES) * most_strata)
-    share = max_rejected / len(RULES)
+    order = tightening()
     values = _measures()
-    held = measured.join(clean.select("doc_id").distinct(), "doc_id", "left_semi")
-    over = [F.count_if(values[rule] > cut).alias(f"{rule}_{i}") for rule, cuts in RULES.items() for i, cut in enumerate(cuts)]
-    counts = held.groupBy(stratum).agg(F.count("*").alias("n"), *over)
+    held = measured.join(clean.select("doc_id").distinct(), "doc_id", "left_semi").select(stratum, F.least(
+        F.lit(len(order)), *(F.when(values[rule] > RULES[rule][i], step) for step, (rule, i) in enumerate(order))).alias("_step"))
+    counts = stored(held.groupBy(stratum).agg(F.count("*").alias("n"), F.array(
+        *(F.count_if(F.col("_step") <= step) for step in range(len(order)))).alias("over")), "rejected-labels")
+    provable = counts.where(F.col("n") * math.log1p(-max_rejected) <= math.log(1 - confidence)).count()
+    level = (1 - confidence) / max(provable, 1)
 
     def is_safe(k: Column) -> Column:
-        return (k < F.col("n") * share) & (binomial_tail(F.least(k, F.ceil(F.col("n") * share)), F.col("n"), share) <= level)
+        most = F.col("n") * max_rejected
+        return (k < most) & (binomial_tail(F.least(k, F.ceil(most)), F.col("n"), max_rejected) <= level)
+
+    fails = F.array_position(F.transform("over", is_safe), False)  # counted from 1; 0: none fails
+    steps = counts.select(stratum, F.when(fails == 0, len(order)).otherwise(fails - 1).alias("_steps"))
 
     def strictest(rule: str, cuts: tuple[float, ...]) -> Column:
-        safe = F.transform(F.array(*(f"{rule}_{i}" for i in range(len(cuts)))), is_safe)
-        fails = F.array_position(safe, False)  # counted from 1; 0: none fails
-        last = F.when(fails == 0, len(cuts)).otherwise(fails - 1).cast("int")
-        return F.get(F.array(*map(F.lit, cuts)), last - 1).alias(f"max_{rule}")
+        passed = sum((F.col("_steps") > order.index((rule, i))).cast("int") for i in range(len(cuts)))
+        return F.get(F.array(*map(F.lit, cuts)), passed - 1).alias(f"max_{rule}")
 
-    return counts.select(stratum, *(strictest(rule, cuts) for rule, cuts in RULES.items()))
+    return steps.select(stratum, *(strictest(rule, cuts) for rule, cuts in RULES.items()))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum_col: str = "lang", max_rejected: float = 0.02) -> DataFrame:
@@ -121,14 +133,14 @@ def judge(docs: DataFrame, labels: DataFrame, stratum_col: str = "lang", max_rej
     over a fifth of their words in repeated windows.  ``kept`` is false for
     these, and for documents above a cutoff of :func:`choose_cutoffs` for their
     stratum; the cutoffs come from ``labels`` (``doc_id``, ``quality`` 1 for
-    good).  Null strata form one stratum.  Null and empty texts fail; repeated
-    rows are judged each; strata without labels have no cutoffs.
+    good) and limit what is rejected beyond the texts named first.  Null strata form one stratum.  Null and empty texts fail; repeated
+    rows are judged each; strata with few labels have no cutoffs.
     """
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"),
                       F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"))
     measured = stored(measure(own, keep=("doc_id", "stratum")), "text-measures")
-    cutoffs = choose_cutoffs(measured, labels.where(F.col("quality") == 1), max_rejected=max_rejected)
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    cutoffs = choose_cutoffs(measured.where(~base), labels.where(F.col("quality") == 1), max_rejected=max_rejected)
     rejected = F.lit(False)
     for rule, value in _measures().items():
         rejected |= F.coalesce(value > F.col(f"max_{rule}"), F.lit(False))

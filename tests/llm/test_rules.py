@@ -45,6 +45,27 @@ def test_rules_reject_junk_and_keep_clean_text(spark):
     assert kept == {i: i % 10 != 0 for i in range(30000)}
 
 
+def test_a_few_hundred_labels_are_enough(spark):
+    """Four languages with 225 good documents each, and one with 100, which can't prove any cutoff."""
+    clean, junk = "a calm line of {} plain words that says nothing twice at all", "### {} *** $$$ %%% ||| &&& <<< >>> ### *** $$$"
+    langs = [lang for lang in ("de", "en", "es", "fr") for _ in range(250)] + ["it"] * 110
+    rows = [(i, (junk if i % 10 == 0 else clean).format(i), lang) for i, lang in enumerate(langs)]  # made up
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 10 == 0, 0).otherwise(1).alias("quality"))
+    kept = {r.doc_id: r.kept for r in judge(docs, labels).collect()}
+    assert kept == {i: i % 10 != 0 or lang == "it" for i, lang in enumerate(langs)}
+
+
+def test_all_rules_together_share_the_limit(spark):
+    """Symbols, capitals and exclamation marks in 1% of the good documents each: a limit of 2% has no room for all three."""
+    clean = "a calm line of {} plain words that says nothing twice at all"
+    odd = {0: clean + " ####################", 1: clean.upper(), 2: clean + " !!!!!!!!!!!!!!!!!!!!"}
+    rows = [(i, odd.get(i % 100, clean).format(i), "en") for i in range(5000)]  # made up
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = judge(docs, docs.select("doc_id", F.lit(1).alias("quality"))).collect()
+    assert sum(not r.kept for r in got) <= 0.02 * len(rows)
+
+
 def test_without_labels_only_the_base_rules_reject(spark, odd_docs):
     none = spark.createDataFrame([], "doc_id long, quality int")
     odd = odd_docs.withColumn("lang", F.lit(None).cast("string"))
