@@ -9,16 +9,15 @@ from ledgerline.llm.words import words
 
 #: Words in a k-mer and in the inner substrings whose smallest hash decides on it.
 K, S = 5, 2
-#: Anchors that a fingerprint keeps: those with the smallest hashes.
-ANCHORS = 64
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the fingerprint of column ``text``: the hashes of its anchors in ascending order.
+    """Add the fingerprint of column ``text``: all its anchors in order, each with its ``hash`` and ``at``, its first word's place.
 
     A run of ``K`` words is an anchor if the smallest hash among its inner runs
     of ``S`` words is the first or the last one (a closed syncmer), so whether
-    it is one depends on nothing around it.  Texts with fewer than ``K`` words
+    it is one depends on nothing around it, and a shared passage has the same
+    anchors at the same distances in both texts.  Texts with fewer than ``K`` words
     have one anchor, their words; blank texts have one, the text itself; null
     and empty texts have an empty fingerprint.
     """
@@ -26,26 +25,28 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     hashes = lambda i: F.get("_inner", i)
     df = df.withColumn("_words", words(F.col(text)))
     df = df.withColumn("_inner", F.transform("_words", lambda w, i: F.xxhash64(w, *(F.get("_words", i + j) for j in range(1, S)))))
+    anchor = lambda h, at: F.struct(h.alias("hash"), at.cast("int").alias("at"))
     kmers = F.transform(
         F.slice("_inner", F.lit(1), F.greatest(F.size("_inner") - (K - 1), F.lit(0))),
         lambda h, i: F.when(F.least(h, hashes(i + inner)) <= F.least(*(hashes(i + j) for j in range(1, inner))),
-                            F.shiftrightunsigned(F.xxhash64(h, hashes(i + inner - 1), hashes(i + inner)), 1)))
-    df = df.withColumn("_anchors", F.slice(F.sort_array(F.array_distinct(F.array_compact(kmers))), 1, ANCHORS))
+                            anchor(F.shiftrightunsigned(F.xxhash64(h, hashes(i + inner - 1), hashes(i + inner)), 1), i)))
+    df = df.withColumn("_anchors", F.array_compact(kmers))
     whole = F.when(F.size("_words") > 0, F.xxhash64("_words")).otherwise(F.xxhash64(text))
-    anchors = F.when(F.coalesce(F.col(text), F.lit("")) == "", F.array().cast("array<bigint>")).when(
-        F.size("_anchors") == 0, F.array(whole)).otherwise(F.col("_anchors"))
+    anchors = F.when(F.coalesce(F.col(text), F.lit("")) == "", F.array().cast("array<struct<hash:bigint,at:int>>")).when(
+        F.size("_anchors") == 0, F.array(anchor(whole, F.lit(0)))).otherwise(F.col("_anchors"))
     return df.withColumn(name, anchors).drop("_words", "_inner", "_anchors")
 
 
 def spelled(fingerprint: Column) -> Column:
-    """The fingerprint as text, 16 hexadecimal digits for each anchor."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+    """The fingerprint as text: for each anchor 16 hexadecimal digits of its hash and 8 of its place."""
+    return F.array_join(F.transform(fingerprint, lambda x: F.concat(F.lpad(F.hex(x["hash"]), 16, "0"), F.lpad(F.hex(x["at"]), 8, "0"))), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Twice the anchors that two fingerprints have in common over all their anchors, from 0 to 1; 1 for equal ones."""
+    """Twice the different anchors that two fingerprints have in common over those of each, from 0 to 1; 1 for two empty ones."""
+    a, b = a["hash"], b["hash"]
     both = 2.0 * F.size(F.array_intersect(a, b))
-    return F.when(a == b, F.lit(1.0)).otherwise(both / F.greatest(F.size(a) + F.size(b), F.lit(1)))
+    return F.coalesce(F.try_divide(both, F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))), F.lit(1.0))
 
 
 def with_next(df: DataFrame, key: str, columns: dict[str, str], parts: int | None = None) -> DataFrame:

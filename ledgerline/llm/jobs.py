@@ -41,13 +41,13 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     beginning of the next document in descending order of ``doc_id``.
     """
     docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = fingerprints.with_fingerprint(docs, "text", "fingerprint")
-    docs = fingerprints.with_next(docs, "doc_id", {"text": "next_text", "fingerprint": "next_fingerprint"})
+    docs = fingerprints.with_next(docs, "doc_id", {"text": "next_text"})
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.left("text", n - half), F.left("next_text", half))
-    docs = docs.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
-    docs = fingerprints.with_fingerprint(docs, "edited", "edited_fingerprint")
+    docs = docs.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "text", "next_text")
+    for text, name in (("text", "fingerprint"), ("next_text", "next_fingerprint"), ("edited", "edited_fingerprint")):
+        docs = fingerprints.with_fingerprint(docs, text, name)
     return docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                        fingerprints.spelled(F.col("fingerprint")).alias("fingerprint"),
                        fingerprints.spelled(F.col("edited_fingerprint")).alias("edited_fingerprint"),

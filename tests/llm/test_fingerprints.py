@@ -29,6 +29,21 @@ def test_equal_texts_and_changed_texts(spark, odd_docs):
         assert r.low <= r.near <= r.high
 
 
+def test_long_texts_show_small_changes_and_shared_passages(spark):
+    words = [f"w{i * i % 9973}x{i}" for i in range(10000)]
+    changed = words[:5000] + [f"new{i}" for i in range(20)] + words[5020:]
+    other = [f"other{i}" for i in range(3000)] + words[7000:7060] + [f"more{i}" for i in range(3000)]
+    rows = [(name, " ".join(x)) for name, x in (("whole", words), ("changed", changed), ("other", other), ("half", words[:5000]))]
+    df = with_fingerprint(spark.createDataFrame(rows, "name string, text string"), "text", "f").drop("text")
+    pairs = df.where("name = 'whole'").select(F.col("f").alias("w")).crossJoin(df)
+    near = {r.name: r.near for r in pairs.select("name", likeness(F.col("w"), F.col("f")).alias("near")).collect()}
+    assert near["whole"] == 1 and 0.99 < near["changed"] < 1 and 0 < near["other"] < 0.02
+    assert 0.6 < near["half"] < 0.73  # half of the anchors: 2 * 1 / (2 + 1)
+    places = {r.name: {x.hash: x.at for x in r.f} for r in df.collect()}
+    shared = places["whole"].keys() & places["other"].keys()
+    assert len(shared) > 10 and {places["whole"][h] - places["other"][h] for h in shared} == {4000}
+
+
 def test_half_replaced_documents_stay_near(spark, small_docs, root):
     rows = jobs.fingerprint_documents(spark, f"{root}/sf0.001").collect()
     texts = {r.doc_id: r.text or "" for r in small_docs.collect()}
