@@ -30,8 +30,11 @@ def apply_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest ``doc_id``, of each group linked by five-word shingles at similarity 0.8."""
-    return _only(docs, jaccard.link(docs, n=5, percent=80).where("component_id = doc_id"))
+    """One document, that with the smallest ``doc_id``, of each group linked by five-word shingles at similarity 0.8.
+
+    Of rows with one ``doc_id``, which are copies of each other, one stays.
+    """
+    return _only(docs, jaccard.link(docs, n=5, percent=80).where("component_id = doc_id")).dropDuplicates(["doc_id"])
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

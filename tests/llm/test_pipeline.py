@@ -1,4 +1,6 @@
-from corpus_pipeline import STAGES, run
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, drop_near_copies, drop_repeats, run
 
 
 def test_stages_keep_the_columns_and_pack_the_rest(spark, root, small_docs):
@@ -16,3 +18,10 @@ def test_stages_take_odd_rows(spark, root):
     for _, stage in STAGES:
         docs = stage(spark, docs, f"{root}/odd")
     assert docs.count()
+
+
+def test_a_repeated_row_leaves_one_document(spark):
+    texts = [" ".join(f"{name}{i * i % 997}" for i in range(200)) for name in ("first", "second", "third")]
+    docs = spark.createDataFrame([(i, texts[i], "en") for i in (0, 1, 1, 2)], "doc_id long, text string, lang string").withColumn("n_chars", F.char_length("text").cast("long"))
+    got = drop_repeats(spark, drop_near_copies(spark, docs, ""), "")
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == list(enumerate(texts))
