@@ -10,6 +10,8 @@ from ledgerline.llm.common import stored
 
 #: Scores from which on the classifier keeps a document.
 LEAST_SCORE = 0.3
+#: Bytes from which on a repeated passage is removed; nearly all passages of over 50 words are as long.
+PASSAGE_BYTES = 250
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -38,11 +40,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents without the strings of 400 bytes that stand anywhere else too; documents with nothing left go.
+    """All documents without the strings of 250 bytes that stand anywhere else too; documents with nothing left go.
 
     A character that a removed string cuts in two is dropped.
     """
-    kept = repeats.remove_repeats(docs).select(F.col("doc_id").alias("_id"), "n_removed", "kept")
+    kept = repeats.remove_repeats(docs, PASSAGE_BYTES).select(F.col("doc_id").alias("_id"), "n_removed", "kept")
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
     return docs.join(kept, docs.doc_id == F.col("_id")).withColumn("text", text).where("text <> ''").withColumn(
         "n_chars", F.char_length("text").cast("long")).select(docs.columns)

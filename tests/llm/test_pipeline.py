@@ -25,3 +25,11 @@ def test_a_repeated_row_leaves_one_document(spark):
     docs = spark.createDataFrame([(i, texts[i], "en") for i in (0, 1, 1, 2)], "doc_id long, text string, lang string").withColumn("n_chars", F.char_length("text").cast("long"))
     got = drop_repeats(spark, drop_near_copies(spark, docs, ""), "")
     assert sorted((r.doc_id, r.text) for r in got.collect()) == list(enumerate(texts))
+
+
+def test_a_shared_passage_of_51_words_goes(spark):
+    passage = " ".join(f"p{i * i % 997:04}" for i in range(51))
+    own = [[" ".join(f"{name}{i * i % 997}{name}" for i in part) for part in (range(100), range(100, 200))] for name in ("first", "second")]
+    docs = spark.createDataFrame([(i, f"{a} {passage} {b}", "en") for i, (a, b) in enumerate(own)], "doc_id long, text string, lang string").withColumn("n_chars", F.char_length("text").cast("long"))
+    got = {r.doc_id: r.text for r in drop_repeats(spark, docs, "").collect()}
+    assert 250 <= len(passage) < 400 and got == {i: a + b for i, (a, b) in enumerate(own)}
