@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import context, encoding, fingerprints, html, jaccard, licenses, packing, quality, repeats, rules
+from ledgerline.llm import centroids, context, encoding, fingerprints, html, jaccard, licenses, packing, quality, repeats, rules, spelling, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -85,3 +85,21 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices in every document."""
     return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def group_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents with their more common spellings; one run in 97 is misspelt on purpose."""
+    return spelling.group_variants(spelling.count_words(_table(spark, tables_dir, "documents"), drop_one_in=97))
+
+
+def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster among 16 and its distance to the centroid, after three rounds."""
+    done = centroids.cluster(_table(spark, tables_dir, "embeddings"))
+    return done.withColumn("centroid_sha256", F.sha2("centroid", 256)).drop("centroid")
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score, learned from three quarters of the labels; the other quarter is held out."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(_remainder(4) != 2)))
+    return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
