@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans import approx, catalog, customers, facts, finance, flows, orders, people, purchasing, quality, sales
+from ledgerline.plans import (
+    approx, catalog, customers, facts, finance, flows, forecast, ledger, management, orders, people, purchasing, quality, sales)
 from ledgerline.session import new_run_dir
 from ledgerline.sources import load_tables
 from ledgerline.sources.loader import load_wholesale_tables as _load
-from ledgerline.streaming import aggregates, lateness
+from ledgerline.streaming import aggregates, fulfilment, lateness
 from ledgerline.streaming.aggregates import StreamResult, read_result, run_upsert
 from ledgerline.streaming.sources import table_stream
 
@@ -493,3 +494,71 @@ def item_stock_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of stock items in the same orders, with how much more often than by chance."""
     return flows.items_bought_together(_t(spark, tables_dir))
+
+
+def payment_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges beside the payments that settle them, oldest first."""
+    return ledger.payment_allocation(_t(spark, tables_dir))
+
+
+def backorder_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales orders followed through their backorders to the last one."""
+    return orders.backorder_chains(_t(spark, tables_dir))
+
+
+def delivery_promises(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waiting order lines with the date by which incoming purchases cover them."""
+    return purchasing.delivery_promises(_t(spark, tables_dir))
+
+
+def purchase_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase order lines beside the price at which their item last sold."""
+    return purchasing.purchase_margins(_t(spark, tables_dir))
+
+
+def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers grouped with their likely duplicates in the same city."""
+    return customers.customer_master(_t(spark, tables_dir))
+
+
+def customer_buying_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's orders as periods parted by long pauses.
+
+    Standard parameter: pauses of more than 90 days.
+    """
+    return orders.customer_buying_periods(_t(spark, tables_dir))
+
+
+def item_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of the units of each stock item for the next month and the last three."""
+    return forecast.item_demand_forecast(_t(spark, tables_dir))
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoiced sales by month, customer category and brand, with all subtotals."""
+    return management.sales_cube(_t(spark, tables_dir))
+
+
+def monthly_business_report(spark, tables_dir, target_dir=None, totals_dir=None):
+    """Stores the invoice totals, writes the monthly report from them and returns it.
+
+    The totals stay in ``totals_dir`` for other reports; each folder's earlier contents are replaced.
+    """
+    totals = invoice_totals(spark, tables_dir, totals_dir)
+    out = target_dir or new_run_dir(spark, "monthly-business-report")
+    facts.write_table(management.monthly_business_report(_t(spark, tables_dir), totals), out)
+    return spark.read.parquet(out)
+
+
+def customer_statements(spark, tables_dir, target_dir=None):
+    """Writes the monthly account statements, a folder for each month, and returns them; earlier ones are replaced."""
+    out = target_dir or new_run_dir(spark, "customer-statements")
+    built = ledger.customer_statements(_t(spark, tables_dir))
+    facts.replace_by_month(built, out, "month_start", "account_id")
+    return spark.read.schema(built.schema).parquet(out).select(*built.columns)
+
+
+def uninvoiced_orders_stream(spark, tables_dir, target_dir=None):
+    """Streams orders and invoices and returns the orders that had no invoice 14 days after they arrived."""
+    updates = fulfilment.order_invoice_updates(table_stream(spark, tables_dir, "sales_orders"), table_stream(spark, tables_dir, "invoices"))
+    return _run_stream(spark, "uninvoiced-orders-stream", updates, ["order_id"], fulfilment.uninvoiced_orders, target_dir)

@@ -111,3 +111,9 @@ def write_by_month(df: DataFrame, path: str, month_col: str, order_col: str | No
 def write_table(df: DataFrame, path: str) -> None:
     """Write (or replace) an unpartitioned table."""
     df.write.mode("overwrite").parquet(path)
+
+
+def replace_by_month(df: DataFrame, path: str, month_col: str, order_col: str) -> None:
+    """Write ``df`` partitioned by ``month_col`` in place of everything that was there before."""
+    (df.repartitionByRange(month_col, order_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
+       .partitionBy(month_col).parquet(path))

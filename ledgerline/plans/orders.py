@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import date_text, equals_ci_trimmed, month_name_ru, quarter, year_third
+from ledgerline.operators.chains import follow_links
 from ledgerline.operators.ranking import at_least_nth_value, latest_per_group, page, top_n
 from ledgerline.plans.common import order_line_rollup
+from ledgerline.session import stored
 from ledgerline.sources import Tables
 
 ITEM_217_NAME = "Ceramic mug (Yellow) el-217"
@@ -168,3 +170,45 @@ __all__ = [
     "latest_orders_with_salesperson", "item_buyers", "premium_item_cities", "last_order_per_customer",
     "orders_without_lines",
 ]
+
+
+# --- over time -------------------------------------------------------------
+
+def backorder_chains(t: Tables) -> DataFrame:
+    """Each chain of backorders from its first order, which no other order names, to its last.
+
+    A chain ends at an order without a known backorder, or where the next one
+    is in the chain already.  Orders that only name each other in a circle
+    start no chain.
+    """
+    named = t.sales_orders.where("backorder_order_id is not null and backorder_order_id <> order_id").select(
+        F.col("order_id").alias("node"), F.col("backorder_order_id").alias("next"))
+    links = stored(named.join(t.sales_orders.select(F.col("order_id").alias("next")), "next", "left_semi"), "backorders")
+    ends, circles = follow_links(links)
+    chains = ends.select("node", "last", (F.col("steps") + 1).alias("orders")).unionByName(
+        circles.select("node", F.col("before").alias("last"), (F.col("steps") + F.col("size")).alias("orders")))
+    chains = chains.join(links.select(F.col("next").alias("node")), "node", "left_anti")
+    dates = t.sales_orders.select("order_id", "order_date", "picking_completed_when")
+    first, last = (dates.select(*[F.col(c).alias(f"{end}_{c}") for c in dates.columns]) for end in ("first", "last"))
+    return chains.select(F.col("node").alias("first_order_id"), F.col("last").alias("last_order_id"), "orders").join(
+        first, "first_order_id").join(last, "last_order_id").select(
+        "first_order_id", "last_order_id", "orders", "first_order_date", "last_order_date",
+        F.col("last_picking_completed_when").alias("picked_when"))
+
+
+def customer_buying_periods(t: Tables, days: int = 90) -> DataFrame:
+    """Each customer's orders as periods parted by pauses of more than ``days`` days.
+
+    Orders are counted per day first, so a customer has at most one row a day.
+    A period is open if it ended at most ``days`` days before the newest order of all.
+    """
+    daily = t.sales_orders.groupBy("customer_id", "order_date").agg(F.count("*").alias("orders"))
+    by_date = Window.partitionBy("customer_id").orderBy("order_date")
+    pause = F.date_diff("order_date", F.lag("order_date").over(by_date))
+    daily = daily.withColumn("pause_days", pause).withColumn("starts", F.coalesce(F.col("pause_days") > days, F.lit(True)))
+    periods = daily.withColumn("period", F.sum(F.col("starts").cast("int")).over(by_date)).groupBy("customer_id", "period").agg(
+        F.min("order_date").alias("period_start"), F.max("order_date").alias("period_end"), F.sum("orders").alias("orders"),
+        F.max(F.when(F.col("starts"), F.col("pause_days"))).alias("pause_days"))
+    newest = t.sales_orders.agg(F.max("order_date")).scalar()
+    return periods.select("customer_id", "period_start", "period_end", "orders", "pause_days",
+                          (F.date_diff(newest, F.col("period_end")) <= days).alias("is_open"))

@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.asof import match_nearest
+from ledgerline.operators.dedup import unique_by_id
+from ledgerline.operators.running import running_sum_within
+from ledgerline.plans.common import distinct_invoice_lines
 from ledgerline.sources import Tables
 
 # Delivery methods that count as air freight in the finalized-deliveries report.
@@ -124,3 +128,42 @@ def supplier_scorecard(t: Tables) -> DataFrame:
         .join(lines, "supplier_id", "left").select(
             "supplier_id", "supplier_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("purchase_orders", "lines")],
             "fill_rate", "mean_lead_days", F.coalesce("late_lines", F.lit(0)).alias("late_lines"))
+
+
+def delivery_promises(t: Tables) -> DataFrame:
+    """Every waiting order line with the date by which incoming purchases cover it and all lines served before it.
+
+    Lines of an item are served by order date, then line number.  Incoming are
+    the open units of purchase orders expected on the newest order date or
+    later.  The date is null if what is on order doesn't reach that far.
+    """
+    orders = t.sales_orders.where("picking_completed_when is null").select("order_id", "order_date")
+    waiting = unique_by_id(t.order_lines.where("quantity > picked_quantity").select(
+        "order_line_id", "order_id", "stock_item_id", (F.col("quantity") - F.col("picked_quantity")).alias("waiting_units")), "order_line_id")
+    waiting = running_sum_within(waiting.join(orders, "order_id"), ["stock_item_id"], "order_date", ["order_line_id"], "waiting_units", "upto")
+    today = t.sales_orders.agg(F.max("order_date")).scalar()
+    expected = t.purchase_orders.where(F.col("expected_delivery_date") >= today).select("purchase_order_id", "expected_delivery_date")
+    open_lines = unique_by_id(t.purchase_order_lines.where("not is_line_finalized and ordered_quantity > received_quantity").select(
+        "purchase_order_line_id", "purchase_order_id", "stock_item_id", (F.col("ordered_quantity") - F.col("received_quantity")).alias("units")), "purchase_order_line_id")
+    daily = open_lines.join(expected, "purchase_order_id").groupBy("stock_item_id", "expected_delivery_date").agg(F.sum("units").alias("units"))
+    by_date = Window.partitionBy("stock_item_id").orderBy("expected_delivery_date")
+    incoming = daily.select("stock_item_id", "expected_delivery_date", F.sum("units").over(by_date).alias("upto"))
+    return match_nearest(waiting, incoming, "stock_item_id", "upto", later=True).select(
+        "order_line_id", "order_id", "stock_item_id", "waiting_units", F.col("match.expected_delivery_date").alias("promised_date"))
+
+
+def purchase_margins(t: Tables) -> DataFrame:
+    """Every purchase order line beside the price at which its item last sold before the order, and the margin expected.
+
+    Sales are first reduced to the last price of each item and day.
+    """
+    invoices = t.invoices.select("invoice_id", F.col("invoice_date").alias("last_sale_date"))
+    sold = distinct_invoice_lines(t, "invoice_id", "stock_item_id", "unit_price").where("unit_price is not null").join(invoices, "invoice_id")
+    prices = sold.groupBy("stock_item_id", "last_sale_date").agg(F.max_by("unit_price", "invoice_line_id").alias("last_sale_price"))
+    lines = unique_by_id(t.purchase_order_lines.select(
+        "purchase_order_line_id", "purchase_order_id", "stock_item_id", "ordered_quantity", "unit_price"), "purchase_order_line_id")
+    lines = lines.join(t.purchase_orders.select("purchase_order_id", "order_date"), "purchase_order_id")
+    found = match_nearest(lines, prices.withColumn("order_date", F.col("last_sale_date")), "stock_item_id", "order_date", or_equal=False)
+    margin = F.col("ordered_quantity") * (F.col("match.last_sale_price") - F.col("unit_price"))
+    return found.select("purchase_order_line_id", "stock_item_id", "order_date", "unit_price", "match.last_sale_date",
+                        "match.last_sale_price", margin.cast("decimal(38,2)").alias("expected_margin"))

@@ -175,7 +175,7 @@ def invoice_vs_picked(t: Tables, threshold=27000) -> DataFrame:
                  .select("invoice_id", "invoice_date", "salesperson_name", "invoice_total", "picked_total"))
 
 
-def _running_revenue(t: Tables, since, customers_first: bool) -> DataFrame:
+def _running_revenue(t: Tables, since, customers_first: bool, stored_totals: DataFrame | None = None) -> DataFrame:
     """Shared plan of the two running-revenue reports.
 
     Invoice totals come from the line rollup restricted to the selected
@@ -185,10 +185,13 @@ def _running_revenue(t: Tables, since, customers_first: bool) -> DataFrame:
     invoices of unknown customers count in the month totals.
     """
     since = since if isinstance(since, dt.date) else dt.date.fromisoformat(str(since))
-    invoices = t.invoices.where(F.col("invoice_date") >= F.lit(since)) \
-        .select("invoice_id", "invoice_date", "customer_id")
-    totals = invoices.join(invoice_line_rollup(t, invoices).select("invoice_id", "invoice_total"),
-                           "invoice_id", "inner")
+    recent = F.col("invoice_date") >= F.lit(since)
+    if stored_totals is None:
+        invoices = t.invoices.where(recent).select("invoice_id", "invoice_date", "customer_id")
+        totals = invoices.join(invoice_line_rollup(t, invoices).select("invoice_id", "invoice_total"),
+                               "invoice_id", "inner")
+    else:
+        totals = stored_totals.where(recent).select("invoice_id", "invoice_date", "customer_id", "invoice_total")
     customers = t.customers.select("customer_id", "customer_name")
     named = totals.join(customers, "customer_id", "inner")
     counted = named if customers_first else totals
@@ -201,29 +204,31 @@ def _running_revenue(t: Tables, since, customers_first: bool) -> DataFrame:
                  .select("invoice_id", "customer_name", "invoice_date", "invoice_total", "cumulative_total"))
 
 
-def running_revenue_join(t: Tables, since="2015-01-01") -> DataFrame:
+def running_revenue_join(t: Tables, since="2015-01-01", totals: DataFrame | None = None) -> DataFrame:
     """Invoices since ``since`` with their total and the revenue accumulated through their month.
 
     Month totals count every invoice with lines, whether or not its customer
     is known; rows are shown for known customers.  All invoices of a month
-    share the cumulative value.
+    share the cumulative value.  ``totals`` is a stored table of invoice totals;
+    without it they are worked out.
     """
-    return _running_revenue(t, since, customers_first=False)
+    return _running_revenue(t, since, customers_first=False, stored_totals=totals)
 
 
-def running_revenue_window(t: Tables, since="2015-01-01") -> DataFrame:
+def running_revenue_window(t: Tables, since="2015-01-01", totals: DataFrame | None = None) -> DataFrame:
     """Like :func:`running_revenue_join`, but accumulating over invoices of known customers only."""
-    return _running_revenue(t, since, customers_first=True)
+    return _running_revenue(t, since, customers_first=True, stored_totals=totals)
 
 
-def last_sale_per_salesperson(t: Tables) -> DataFrame:
+def last_sale_per_salesperson(t: Tables, totals: DataFrame | None = None) -> DataFrame:
     """Each person's latest invoice with lines (ties: larger id), with customer and total.
 
+    ``totals`` is a stored table of invoice totals; without it they are worked out.
     Candidates need a salesperson in people and a customer in customers.
     The latest invoice is a max over (date, id) per person, combined before
     the shuffle, so a person with a large share of invoices is no hot spot.
     """
-    candidates = invoices_with_totals(t).join(
+    candidates = (invoices_with_totals(t) if totals is None else totals).join(
         t.people.select(F.col("person_id").alias("salesperson_person_id")), "salesperson_person_id", "left_semi") \
         .join(t.customers.select("customer_id"), "customer_id", "left_semi")
     latest = latest_per_group(candidates, ["salesperson_person_id"], ["invoice_date", "invoice_id"],
@@ -236,9 +241,12 @@ def last_sale_per_salesperson(t: Tables) -> DataFrame:
                           "customer_name", "invoice_date", "invoice_total"))
 
 
-def salesperson_monthly_ranking(t: Tables) -> DataFrame:
-    """Salespeople ranked by revenue within each month; equal revenue shares a rank."""
-    per_invoice = invoices_with_totals(t)
+def salesperson_monthly_ranking(t: Tables, totals: DataFrame | None = None) -> DataFrame:
+    """Salespeople ranked by revenue within each month; equal revenue shares a rank.
+
+    ``totals`` is a stored table of invoice totals; without it they are worked out.
+    """
+    per_invoice = invoices_with_totals(t) if totals is None else totals
     monthly = per_invoice.groupBy(month_start(F.col("invoice_date")).alias("month_start"),
                                   "salesperson_person_id") \
         .agg(sum_or_zero(F.col("invoice_total")).cast("decimal(38,2)").alias("revenue"))

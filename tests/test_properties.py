@@ -14,7 +14,7 @@ from tests.helpers import as_multiset
 
 WRITES = {"load_wholesale_tables", "invoice_sales_fact", "order_sales_fact", "invoice_totals",
           "orphan_order_lines", "orphan_invoice_lines", "invoice_revenue_stream", "customer_balance_stream",
-          "item_units_stream", "invoice_revenue_stream_watermarked", "customer_label_pivot_all"}
+          "item_units_stream", "invoice_revenue_stream_watermarked", "uninvoiced_orders_stream"}
 BATCH = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
                and getattr(jobs, n).__module__ == jobs.__name__ and n not in WRITES)
 

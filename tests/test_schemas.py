@@ -6,6 +6,17 @@ from ledgerline import jobs
 
 # Output columns of each job, as "name type" in order.
 COLUMNS = {
+    "payment_allocation": "charge_id bigint, payment_id bigint, customer_id bigint, amount decimal(18,2)",
+    "backorder_chains": "first_order_id bigint, last_order_id bigint, orders bigint, first_order_date date, last_order_date date, picked_when timestamp_ntz",
+    "delivery_promises": "order_line_id bigint, order_id bigint, stock_item_id bigint, waiting_units int, promised_date date",
+    "purchase_margins": "purchase_order_line_id bigint, stock_item_id bigint, order_date date, unit_price decimal(18,2), last_sale_date date, last_sale_price decimal(18,2), expected_margin decimal(38,2)",
+    "customer_master": "customer_id bigint, master_customer_id bigint, group_size bigint",
+    "customer_buying_periods": "customer_id bigint, period_start date, period_end date, orders bigint, pause_days int, is_open boolean",
+    "item_demand_forecast": "stock_item_id bigint, month_start date, units bigint, forecast_units double",
+    "sales_cube": "month_start date, customer_category string, brand string, all_months boolean, all_categories boolean, all_brands boolean, units bigint, revenue decimal(38,2), customers bigint",
+    "monthly_business_report": "month_start date, orders bigint, order_value decimal(38,2), invoices bigint, revenue decimal(38,2), payments decimal(38,2), purchase_orders bigint, purchase_value decimal(38,2)",
+    "customer_statements": "account_id bigint, month_start date, account_name string, opening_balance decimal(38,2), charges decimal(38,2), payments decimal(38,2), closing_balance decimal(38,2)",
+    "uninvoiced_orders_stream": "order_id bigint, customer_id bigint, order_date date, deadline timestamp_ntz",
     "supplier_scorecard": "supplier_id bigint, supplier_name string, purchase_orders bigint, lines bigint, fill_rate double, mean_lead_days double, late_lines bigint",
     "invoice_ledger_reconciliation": "invoice_id bigint, is_known boolean, lines_amount decimal(38,2), ledger_amount decimal(38,2), difference decimal(38,2)",
     "order_to_cash": "order_id bigint, customer_id bigint, order_date date, picked_date date, invoiced_date date, delivered_date date, settled_date date, days_to_settle int",
