@@ -20,7 +20,54 @@ from tokenizers import Tokenizer
 #: words with other characters go through the whole tokenizer.
 PLAIN = regex.compile(r"[!-~¡-ſΑ-Ωα-ωА-я]+")
 #: Words that a worker keeps before it starts afresh.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 700_000
+#: Parts of words that a worker keeps; they recur in many words, so they outlast these.
+MOST_PIECES = 500_000
+
+
+def appended(values: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    """``values`` with ``more`` after its first ``used``, in a larger array where it has no room left."""
+    while used + len(more) > len(values):
+        values = np.concatenate([values, np.empty_like(values)])
+    values[used:used + len(more)] = more
+    return values
+
+
+class PieceTable(dict):
+    """Maps the parts that words are split into to rows; ``first`` and ``count`` locate a row's ids in ``flat``."""
+
+    def __init__(self, encoder: Tokenizer, ends: np.ndarray):
+        super().__init__()
+        self.encoder, self.ends = encoder, ends
+        self.clear()
+
+    def clear(self) -> None:
+        super().clear()
+        self.new: list[str] = []
+        self.flat, self.used = np.empty(1 << 16, np.uint32), 0
+        self.first, self.count = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
+
+    def __missing__(self, piece: str) -> int:
+        self.new.append(piece)
+        self[piece] = row = len(self)
+        return row
+
+    def rows(self, pieces: list[str]) -> np.ndarray:
+        """The rows of ``pieces``; new ones are encoded together, a thousand at a time."""
+        if len(self) > MOST_PIECES:
+            self.clear()
+        rows = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
+        for at in range(0, len(self.new), 1000):
+            part = self.new[at:at + 1000]
+            ids = np.array(self.encoder.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
+            stops = np.flatnonzero(self.ends[ids]) + 1  # pieces end with a token that ends a word
+            count, row = np.diff(stops, prepend=0), len(self) - len(self.new) + at
+            self.flat = appended(self.flat, self.used, ids)
+            self.first = appended(self.first, row, self.used + stops - count)
+            self.count = appended(self.count, row, count)
+            self.used += len(ids)
+        self.new = []
+        return rows
 
 
 class WordTable(dict):
@@ -42,18 +89,17 @@ class WordTable(dict):
         spec["normalizer"] = None
         spec["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [
             {"type": "WhitespaceSplit"}, spec["pre_tokenizer"]["pretokenizers"][1]]}
-        self.pieces = Tokenizer.from_str(json.dumps(spec))
+        encoder = Tokenizer.from_str(json.dumps(spec))
         names = self.whole.get_vocab(with_added_tokens=True)
         self.token = [b""] * (max(names.values()) + 1)
         for name, i in names.items():
             self.token[i] = name.encode()
-        self.ends = np.array([t.endswith(b"</w>") for t in self.token])
+        self.pieces = PieceTable(encoder, np.array([t.endswith(b"</w>") for t in self.token]))
         self.clear()
 
     def clear(self) -> None:
         super().clear()
         self.new: list[bytes] = []
-        self.piece_ids: dict[str, bytes] = {}
         self.flat = np.empty(1 << 16, np.uint32)
         self.first = np.zeros(1 << 16, np.int64)
         self.count = np.zeros(1 << 16, np.int64)
@@ -77,38 +123,43 @@ class WordTable(dict):
         return rows, n
 
     def _encode_new(self) -> None:
+        """Give the words met since the last call their ids, all in a few calls of the tokenizer."""
         if not self.new:
             return
         start, texts = len(self) - len(self.new), [w.decode("utf-8", "replace") for w in self.new]
-        codes = list(map(zlib.crc32, self.new))
-        self.words += self.new
-        self.new = []
-        plain = [PLAIN.fullmatch(t) is not None and "<|" not in t for t in texts]
-        split = [self.split.findall(self.whole.normalizer.normalize_str(t)) if ok else () for t, ok in zip(texts, plain)]
-        fresh = list({p for ps in split for p in ps if p not in self.piece_ids})
-        for at in range(0, len(fresh), 1000):  # pieces end with a token that ends a word
-            part = fresh[at:at + 1000]
-            ids = np.array(self.pieces.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
-            stops = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            ids = ids.tobytes()
-            self.piece_ids.update(zip(part, [ids[a:b] for a, b in zip([0, *stops], stops)]))
-        odd = iter(self.whole.encode_batch([t for t, ok in zip(texts, plain) if not ok], add_special_tokens=False))
-        parts, count = [], np.empty(len(texts), np.int64)
-        for i, (ps, ok) in enumerate(zip(split, plain)):
-            got = [self.piece_ids[p] for p in ps] if ok else [np.array(next(odd).ids, np.uint32).tobytes()]
-            parts += got
-            count[i] = sum(map(len, got)) // 4
-        ids = np.frombuffer(b"".join(parts), np.uint32)
-        stop = len(self)
-        while self.used + len(ids) > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.empty_like(self.flat)])
-        while stop > len(self.first):
+        while len(self) > len(self.first):
             self.first, self.count, self.code = (np.concatenate([a, np.zeros_like(a)])
                                                  for a in (self.first, self.count, self.code))
-        self.flat[self.used:self.used + len(ids)] = ids
-        self.count[start:stop] = count
-        self.code[start:stop] = codes
-        self.first[start:stop] = self.used + np.cumsum(count) - count
+        self.code[start:len(self)] = list(map(zlib.crc32, self.new))
+        self.words += self.new
+        self.new = []
+        plain = np.array([PLAIN.fullmatch(t) is not None and "<|" not in t for t in texts])
+        if plain.any():
+            joined = self.whole.normalizer.normalize_str(" ".join([t for t, ok in zip(texts, plain.tolist()) if ok]))
+            pieces, n_pieces = [], []
+            for word in joined.split(" "):
+                if word.isalpha():
+                    pieces.append(word)
+                    n_pieces.append(1)
+                elif word[:-1].isalpha():  # letters and one other character
+                    pieces += word[:-1], word[-1]
+                    n_pieces.append(2)
+                else:
+                    found = self.split.findall(word)
+                    pieces += found
+                    n_pieces.append(len(found))
+            rows = self.pieces.rows(pieces)
+            after = np.concatenate([[0], np.cumsum(self.pieces.count[rows])])[np.cumsum(n_pieces)]
+            self._keep(start + np.flatnonzero(plain), np.diff(after, prepend=0), take_runs(self.pieces.flat, self.pieces.first[rows], self.pieces.count[rows]))
+        if not plain.all():
+            odd = [e.ids for e in self.whole.encode_batch([t for t, ok in zip(texts, plain.tolist()) if not ok], add_special_tokens=False)]
+            self._keep(start + np.flatnonzero(~plain), np.array(list(map(len, odd))), np.array(list(chain.from_iterable(odd)), np.uint32))
+
+    def _keep(self, rows: np.ndarray, count: np.ndarray, ids: np.ndarray) -> None:
+        """Store the ``ids`` of the words in ``rows``, one after the other."""
+        self.flat = appended(self.flat, self.used, ids)
+        self.count[rows] = count
+        self.first[rows] = self.used + np.cumsum(count) - count
         self.used += len(ids)
 
     def ids(self, rows: np.ndarray) -> np.ndarray:
