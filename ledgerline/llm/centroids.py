@@ -190,6 +190,6 @@ def cluster(vectors: DataFrame, clusters: int = 16, rounds: int = 3, size: int =
     done = stored(rows.mapInArrow(run, "vec_id long, cluster int, distance long"), "clustered-vectors")
     names = done.sparkSession.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(centroids.tolist())], "cluster int, centroid string")
     sums = done.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    total = done.agg(F.sum("distance").alias("inertia"))
-    return done.join(F.broadcast(sums.join(names, "cluster").crossJoin(total)), "cluster").select(
+    total = done.agg(F.sum("distance"))
+    return done.join(F.broadcast(sums.join(names, "cluster").withColumn("inertia", total.scalar())), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid")

@@ -10,23 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import new_run_dir
+from ledgerline.session import stored
+
+__all__ = ["BATCH_BYTES", "slices", "stored", "texts"]
 
 #: Bytes of text that an operator works on at a time; bounds the memory of a Python worker.
 BATCH_BYTES = 4 << 20
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
-
-    Cuts the lineage: an executor that is lost later costs no recomputation of
-    what stands before, and every reader sees the same rows.
-    """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Just the identifier and the text as UTF-8 bytes (null: empty), named ``doc_id`` and ``text``."""
     return df.select(F.col(id_col).cast("long").alias("doc_id"),

@@ -8,6 +8,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,8 @@ PASSAGE = 64
 SAMPLE = 20_000
 #: Character classes whose share in each word describes it.
 CLASSES = [re.compile(p) for p in (rb"[A-Z]", rb"[a-z]", rb"[0-9]", rb"[\x80-\xff]", rb"[.,;:?]", rb"!", rb"[#*$%&]", rb"[|<>{}\[\]\\/=_~^+]", rb"[@()'\"-]")]
-MOST_WORDS = 3_000_000
+#: Words that a worker keeps before it starts afresh, about 80 MB.
+MOST_WORDS = 500_000
 
 
 class WordTraits(dict):
@@ -122,13 +124,14 @@ class GatedAttention:
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> GatedAttention:
     """Fit the classifier on up to ``sample`` rows of ``labels`` (``doc_id``, ``quality``) and their texts.
 
-    Only the features of the sample's passages come to the driver.  Rows
+    Only the features of the sample's passages come to the driver; the sample's
+    labels are few enough to go to every task.  Rows
     without a label or a document are left out; without any, every document
     gets the same score.
     """
     picked = labels.where("quality is not null").select(F.col("doc_id").alias("label_id"), "quality").dropDuplicates(["label_id"]).orderBy(
         F.xxhash64("label_id"), "label_id").limit(sample)
-    rows = texts(docs).join(picked, F.col("doc_id") == F.col("label_id")).select("doc_id", "text", F.col("quality").cast("double").alias("quality"))
+    rows = texts(docs).join(F.broadcast(picked), F.col("doc_id") == F.col("label_id")).select("doc_id", "text", F.col("quality").cast("double").alias("quality"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         traits = WordTraits()
@@ -157,3 +160,14 @@ def score(docs: DataFrame, model: GatedAttention, id_col: str = "doc_id", text_c
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(chance.astype(float), pa.float64())], ["doc_id", "score"])
 
     return texts(docs, id_col, text_col).mapInArrow(run, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, model: GatedAttention, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more; nothing is shuffled."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        traits = WordTraits()
+        for batch in slices(batches, text_col):
+            own = pc.fill_null(batch.column(text_col), "").cast(pa.binary()).to_pylist()
+            yield batch.filter(pa.array(model.forward(*passages(own, traits))[0] >= least))
+
+    return docs.mapInArrow(run, docs.schema)

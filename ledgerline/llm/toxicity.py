@@ -215,7 +215,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     """
     picked = labels.where("toxic is not null").select(F.col("doc_id").alias("label_id"), F.col("toxic").cast("int").alias("toxic")).dropDuplicates(
         ["label_id"]).orderBy(F.xxhash64("label_id"), "label_id").limit(sample)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(picked, F.col("doc_id") == F.col("label_id")).withColumn(
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked), F.col("doc_id") == F.col("label_id")).withColumn(
         "words", F.split("text", r"\s+")).withColumn("key", _first_shingle("words")).dropDuplicates(["key", "toxic"]).withColumn("half", F.pmod("key", F.lit(2)).cast("int")).select("doc_id", "text", "toxic", "half").persist()
     cells = [F.count_if((F.col("toxic") == int(kind == "toxic")) & (F.col("half") == h)).alias(f"{kind}{h}") for h in (0, 1) for kind in ("toxic", "clean")]
     total = rows.agg(*cells).first().asDict()
