@@ -22,7 +22,7 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 def classify(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the quality classifier, trained on the labels of ``docs``, takes for good."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return _only(docs, quality.score(docs, quality.train(docs, labels)).where(F.col("score") >= LEAST_SCORE))
+    return quality.keep_good(docs, quality.train(docs, labels), LEAST_SCORE)
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
