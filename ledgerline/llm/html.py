@@ -6,6 +6,7 @@ import csv
 import functools
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -17,28 +18,44 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.common import slices
 
-#: Comments, declarations, elements without text of their own, then tags with their attributes.
+#: Comments, declarations, and tags with their attributes; a quote counts only where a value starts.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"""
-    r"""|<(script|style|template|noscript|svg|iframe|select|textarea|head|title|object|canvas|math)\b(?:[^>"']|"[^"]*"|'[^']*')*(?<!/)>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S | re.I)
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"""
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)(?:>|\Z)""", re.S)
+#: Elements whose content is no text of the page; the first ones run to the page's end if they are left open.
+RAW = frozenset("script style title textarea iframe".split())
+UNSEEN = RAW | frozenset("template noscript svg select object canvas math".split())
+#: Elements that end an open one of the same kind, which then needs no end tag; every block also ends a paragraph.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Elements inside a line of text; every other element starts a new block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements of running text: they are beside the article only if a whole word of their class says so.
+RUNNING = INLINE | HEADINGS | frozenset("p li dt dd td th tr blockquote pre figure figcaption".split())
 #: Elements that hold an article, and those that stand beside it.
 ARTICLE = frozenset("article main".split())
 ASIDE = frozenset("nav header footer aside form menu dialog button fieldset".split())
-#: Words in the class, id or role of elements beside the article.
-ASIDE_NAME = re.compile(
-    r"""\b(?:class|id|role|aria-label)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|banner|"""
-    r"""breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|"""
-    r"""modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promos?|promotion|recommended|related|replies|"""
-    r"""respond|search|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|teasers?|toolbar|widget)(?![a-z])""", re.I)
+#: The values of an element's class, id, role and label.
+NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*+"|'[^']*+'|[^\s>]++)""", re.I)
+#: Words in these that stand for elements beside the article.
+ASIDE_NAMES = re.compile(
+    r"""(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|"""
+    r"""cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promos?|promotion|"""
+    r"""recommended|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|teasers?|toolbar|widget)(?![a-z])""", re.I)
 FEATURES = ("words", "links", "before_words", "before_links", "after_words", "after_links", "heading", "article", "aside")
 
 
+def names_aside(name: str, attributes: str) -> bool:
+    """Whether an element's class, id or role says that it stands beside the article."""
+    for m in NAMES.finditer(attributes):
+        value = m[1].strip("\"'")
+        if any(map(ASIDE_NAMES.fullmatch, value.split())) or name not in RUNNING and ASIDE_NAMES.search(value):
+            return True
+    return False
+
+
 @dataclass
 class Block:
     """Text between two block boundaries, with its words in all and in links."""
@@ -55,8 +72,9 @@ class Block:
 def text_blocks(page: str) -> list[Block]:
     """The page's text blocks in order; those without text are left out."""
     found, block, stack, at = [], Block(), [], 0
-    # of the open elements: name, and whether we stand in a link, a heading, an article, beside one
-    state = ("", False, False, False, False)
+    open_names, unclosed = Counter(), set()
+    # of the innermost element: place of the innermost block in the stack, and whether we stand in a link, a heading, an article, beside one
+    state = (-1, False, False, False, False)
 
     def take(stop: int) -> None:
         if stop > at:
@@ -74,30 +92,47 @@ def text_blocks(page: str) -> list[Block]:
             found.append(block)
         block = Block()
 
-    for m in MARKUP.finditer(page):
+    def leave(place: int) -> None:
+        nonlocal state
+        state = stack[place][1]
+        open_names.subtract(name for name, _ in stack[place:])
+        del stack[place:]
+
+    while m := MARKUP.search(page, at):
         take(m.start())
         at = m.end()
-        name = (m[3] or "").lower()
+        name = (m[2] or "").lower()
         if not name:
             continue
         if name not in INLINE:
             close()
         elif name == "br":
             block.parts.append(" ")
-        if m[2]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
-                    state = stack[i][1]
-                    del stack[i:]
-                    break
-        elif name not in VOID and not m[4].endswith("/"):
-            stack.append((name, state))
-            _, link, heading, article, aside = state
-            beside = name in ASIDE and not (name == "header" and article) or bool(m[4]) and ASIDE_NAME.search(m[4]) is not None
-            if name in ARTICLE and not aside:
-                article = True
-            state = (name, link or name == "a", heading or name in HEADINGS, article,
-                     aside or beside and name not in ("html", "body", *ARTICLE))
+        if m[1]:
+            if open_names[name] > 0:
+                leave(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name))
+            continue
+        if name in VOID or m[3].endswith("/"):
+            continue
+        if name in UNSEEN:
+            end = None if name in unclosed else re.compile(rf"</{name}\b[^>]*+(?:>|\Z)", re.I).search(page, at)
+            if end:
+                at = end.end()
+            elif name in RAW:
+                return found
+            else:
+                unclosed.add(name)
+            continue
+        while name not in INLINE and state[0] >= 0 and (stack[state[0]][0] == "p" or stack[state[0]][0] in ENDS.get(name, ())):
+            leave(state[0])
+        stack.append((name, state))
+        open_names[name] += 1
+        inner, link, heading, article, aside = state
+        beside = name in ASIDE and not (name == "header" and article) or bool(m[3]) and names_aside(name, m[3])
+        if name in ARTICLE and not aside:
+            article = True
+        state = (inner if name in INLINE else len(stack) - 1, link or name == "a", heading or name in HEADINGS, article,
+                 aside or beside and name not in ("html", "body", *ARTICLE))
     take(len(page))
     close()
     return found
@@ -108,6 +143,8 @@ def features(blocks: list[Block]) -> np.ndarray:
     own = np.array([(b.words, min(1.0, b.linked / b.words)) for b in blocks]).reshape(-1, 2)
     around = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
     place = np.array([(b.heading, b.article, b.aside) for b in blocks], float).reshape(-1, 3)
+    if not place[:, 1].any():
+        place[:, 1] = 0.5  # no element says where the article is
     return np.hstack([own, around[:-2], around[2:], place])
 
 
@@ -130,7 +167,7 @@ class Tree:
         return out
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> Tree:
+def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 8) -> Tree:
     """Split where the Gini impurity falls most, down to pure leaves or ``depth``."""
     share = labels.mean()
     leaf = Tree(bool(share >= 0.5))
