@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import bracket_label, date_text, month_start, starts_with_ci
@@ -37,40 +37,32 @@ def _purchases(t: Tables) -> DataFrame:
     return rows.join(t.customers.select("customer_id", "customer_name"), "customer_id", "inner")
 
 
-def customer_top_price_levels(t: Tables, n: int = 2) -> DataFrame:
-    """Every purchase at one of the customer's ``n`` highest distinct prices.
+def _dearest(t: Tables, order_by: Sequence[Column], n: int) -> DataFrame:
+    """Distinct purchases among each customer's ``n`` first distinct values of ``order_by``.
 
-    Distinct (customer, price) levels are ranked densely, highest first,
-    with null as the lowest level.  Ranking runs over the distinct levels,
-    so a customer with many purchases only contributes its price levels.
+    The lines are read once.  Every task drops rows beyond its own ``n`` first
+    values before the shuffle, so a customer with many purchases stays small.
     """
     purchases = _purchases(t).select("customer_id", "customer_name", "stock_item_id", "unit_price",
                                      "invoice_date").distinct()
-    levels = purchases.select("customer_id", "unit_price").distinct()
-    kept = top_n_per_group(levels, ["customer_id"], [F.col("unit_price").desc_nulls_last()], n,
-                           mode="dense", rank_col="level").select("customer_id", "unit_price")
-    joined = purchases.join(kept, (purchases["customer_id"] == kept["customer_id"])
-                            & purchases["unit_price"].eqNullSafe(kept["unit_price"]), "left_semi")
-    return joined.select("customer_id", "customer_name", "stock_item_id", "unit_price", "invoice_date")
+    return top_n_per_group(purchases, ["customer_id"], order_by, n, mode="dense", rank_col="place").drop("place")
+
+
+def customer_top_price_levels(t: Tables, n: int = 2) -> DataFrame:
+    """Every purchase at one of the customer's ``n`` highest distinct prices (null is the lowest)."""
+    return _dearest(t, [F.col("unit_price").desc_nulls_last()], n)
 
 
 def customer_top_item_prices(t: Tables, n: int = 2) -> DataFrame:
     """Each customer's purchases of its ``n`` dearest distinct (item, price) pairs, ties cut.
 
     Pairs are ordered by price descending (nulls last), then item id.  One
-    item may take several places at different prices.  Sorted by customer,
-    then price ascending.
+    item may take several places at different prices; a pair without a price
+    takes a place but has no purchases.  Sorted by customer, then price ascending.
     """
-    lines = sales_lines(t, "stock_item_id", "unit_price")
-    pairs = lines.select("customer_id", "stock_item_id", "unit_price").distinct()
-    kept = top_n_per_group(pairs, ["customer_id"], [F.col("unit_price").desc_nulls_last(),
-                                                     F.col("stock_item_id")], n, mode="exact",
-                           rank_col="place").select("customer_id", "stock_item_id", "unit_price")
-    purchases = _purchases(t).select("customer_id", "customer_name", "stock_item_id", "unit_price",
-                                     "invoice_date")
-    matched = purchases.join(kept, ["customer_id", "stock_item_id", "unit_price"], "left_semi").distinct()
-    return matched.orderBy("customer_id", "unit_price", "stock_item_id", "invoice_date") \
-        .select("customer_id", "customer_name", "stock_item_id", "unit_price", "invoice_date")
+    kept = _dearest(t, [F.col("unit_price").desc_nulls_last(), F.col("stock_item_id")], n)
+    return kept.where(F.col("unit_price").isNotNull() & F.col("stock_item_id").isNotNull()) \
+        .orderBy("customer_id", "unit_price", "stock_item_id", "invoice_date")
 
 
 def _labelled_invoices(t: Tables, lo: int | None = None, hi: int | None = None) -> DataFrame:

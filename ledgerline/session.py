@@ -82,3 +82,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def files(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it names it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions import line_amount, month_start
-from ledgerline.streaming.sinks import read_changelog, resolve_latest, snapshot_if_due, write_batch
+from ledgerline.session import files, new_run_dir
+from ledgerline.streaming.sinks import read_all_batches, read_changelog, resolve_latest, snapshot_if_due, write_batch
 
 
 def classify_lines(lines: DataFrame, invoices: DataFrame, lateness_days: int) -> DataFrame:
@@ -39,10 +40,10 @@ def month_merger(months_path: str, late_path: str, snapshot_every: int = 50):
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Both outputs come from one written copy, so the stream's state is used once.
-        classified = f"{late_path.rstrip('/')}-classified"
-        write_batch(batch, classified, batch_id)
-        batch = spark.read.schema(batch.schema).parquet(f"{classified}/batch_id={batch_id}")
+        # Both outputs come from one written copy, so the stream's state is used once; the copy goes afterwards.
+        copy = new_run_dir(spark, "classified-lines")
+        batch.write.parquet(copy)
+        batch = spark.read.schema(batch.schema).parquet(copy)
         write_batch(batch.where(F.col("is_late")).drop("is_late"), late_path, batch_id)
         delta = (batch.where(~F.col("is_late"))
                       .groupBy("month_start")
@@ -62,6 +63,8 @@ def month_merger(months_path: str, late_path: str, snapshot_every: int = 50):
                 .alias("revenue"))
         write_batch(merged, months_path, batch_id)
         snapshot_if_due(spark, months_path, ["month_start"], batch_id, snapshot_every)
+        system, folder = files(spark, copy)
+        system.delete(folder, True)
     return merge
 
 
@@ -77,7 +80,7 @@ def run_revenue_with_lateness(classified: DataFrame, months_path: str, late_path
 def read_months(spark: SparkSession, months_path: str, late_path: str) -> DataFrame:
     """Month rows (month_start, lines, revenue) with late_lines, the distinct lines set aside for the month."""
     log = read_changelog(spark, months_path)
-    late = read_changelog(spark, late_path)
+    late = read_all_batches(spark, late_path)
     months = resolve_latest(log, ["month_start"]) if log is not None else spark.createDataFrame(
         [], "month_start date, lines bigint, revenue decimal(38,2)")
     late_counts = (late.groupBy("month_start").agg(F.count_distinct("invoice_line_id").alias("late_lines"))

@@ -15,21 +15,35 @@ size plus the changes since the last snapshot, not by the stream's age.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ledgerline.session import files
+
 SNAPSHOTS = "_snapshots"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch's changed rows as partition ``batch_id``."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    """Store one micro-batch's changed rows as partition ``batch_id``; a marker file says that it is complete."""
+    df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true") \
+        .parquet(_folder(path, batch_id))
+
+
+def _folder(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if nothing is written there yet; other errors surface."""
+def _complete(spark: SparkSession, path: str, batch_id: int) -> bool:
+    system, marker = files(spark, f"{_folder(path, batch_id)}/_SUCCESS")
+    return system.exists(marker)
+
+
+def read_all_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Every row ever written to ``path``, or None if nothing is written there yet; other errors surface."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
@@ -39,41 +53,34 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def latest_snapshot(spark: SparkSession, path: str, before_batch: int | None = None) -> int | None:
-    """Batch id of the newest snapshot (below ``before_batch`` if given), or None."""
-    snapshots = _read(spark, f"{path.rstrip('/')}/{SNAPSHOTS}")
-    if snapshots is None:
+    """Batch id of the newest complete snapshot (below ``before_batch`` if given), or None."""
+    snapshots = f"{path.rstrip('/')}/{SNAPSHOTS}"
+    system, folder = files(spark, snapshots)
+    if not system.exists(folder):
         return None
-    ids = snapshots.select("batch_id").distinct()
-    if before_batch is not None:
-        ids = ids.where(F.col("batch_id") < F.lit(before_batch))
-    return ids.agg(F.max("batch_id")).first()[0]
+    names = [status.getPath().getName() for status in system.listStatus(folder)]
+    ids = sorted((int(name.partition("=")[2]) for name in names if name.startswith("batch_id=")), reverse=True)
+    return next((i for i in ids if (before_batch is None or i < before_batch) and _complete(spark, snapshots, i)), None)
 
 
 def read_changelog(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame | None:
     """Rows needed to resolve the table: the newest snapshot and the changes after it.
 
     With ``before_batch``, only batches below it count (the table as it was
-    before that batch).  Returns None when nothing was written yet.
+    before that batch).  Batches are numbered without gaps, so only the folders
+    after the snapshot are looked up.  Returns None when nothing was written yet.
     """
-    log = _read(spark, path)
+    path = path.rstrip("/")
     snap_id = latest_snapshot(spark, path, before_batch)
     parts = []
     if snap_id is not None:
-        parts.append(spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOTS}")
-                     .where(F.col("batch_id") == F.lit(snap_id)))
-    if log is not None:
-        changes = log
-        if snap_id is not None:
-            changes = changes.where(F.col("batch_id") > F.lit(snap_id))
-        if before_batch is not None:
-            changes = changes.where(F.col("batch_id") < F.lit(before_batch))
-        parts.append(changes)
-    if not parts:
-        return None
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        parts.append(spark.read.option("basePath", f"{path}/{SNAPSHOTS}").parquet(_folder(f"{path}/{SNAPSHOTS}", snap_id)))
+    later = takewhile(lambda i: (before_batch is None or i < before_batch) and _complete(spark, path, i),
+                      count(0 if snap_id is None else snap_id + 1))
+    folders = [_folder(path, i) for i in later]
+    if folders:
+        parts.append(spark.read.option("basePath", path).parquet(*folders))
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def resolve_latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,9 +106,10 @@ def upsert_writer(path: str, keys: Sequence[str] = (), snapshot_every: int = 50)
 def snapshot_if_due(spark: SparkSession, path: str, keys: Sequence[str], batch_id: int, every: int) -> None:
     """Write the resolved table as of ``batch_id`` when ``batch_id`` is a positive multiple of ``every``."""
     if batch_id > 0 and batch_id % every == 0:
-        log = read_changelog(spark, path, before_batch=batch_id + 1)
-        resolve_latest(log, keys).write.mode("overwrite") \
-            .parquet(f"{path.rstrip('/')}/{SNAPSHOTS}/batch_id={batch_id}")
+        # Not from the snapshot of this batch that an interrupted run may have left.
+        changes = read_changelog(spark, path, before_batch=batch_id).unionByName(
+            spark.read.option("basePath", path.rstrip("/")).parquet(_folder(path, batch_id)))
+        write_batch(resolve_latest(changes, keys), f"{path.rstrip('/')}/{SNAPSHOTS}", batch_id)
 
 
 def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], empty: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.sources.tables import SCHEMAS, table_path
 
+#: Bytes of files that a stream reads in one batch.
+BATCH_BYTES = 64 << 30
+
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts.
@@ -22,13 +25,17 @@ def stream_path(path: str) -> str:
     return path
 
 
-def read_table_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream a table's Parquet files in arrival order with the table's declared schema."""
+def read_table_stream(spark: SparkSession, path: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream a table's Parquet files in arrival order with the table's declared schema.
+
+    A batch takes files up to ``batch_bytes`` together, one at least, so that
+    many small files make few batches.
+    """
     return (spark.readStream.schema(SCHEMAS[table])
-                 .option("maxFilesPerTrigger", files_per_batch)
+                 .option("maxBytesPerTrigger", batch_bytes)
                  .parquet(stream_path(path)))
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the export of ``table`` inside ``folder``."""
-    return read_table_stream(spark, table_path(folder, table), table, files_per_batch)
+    return read_table_stream(spark, table_path(folder, table), table, batch_bytes)

@@ -98,3 +98,9 @@ def test_running_balance_windows_are_split_by_customer(spark, root):
                if "Window [" in line]
     assert windows and all("customer_id" in line.split("], [", 1)[1] for line in windows)
     assert any("transaction_date" in line.split("], [", 1)[1] for line in windows)
+
+
+@pytest.mark.parametrize("name", ["customer_top_price_levels", "customer_top_item_prices"])
+def test_dearest_purchases_read_the_lines_once(spark, root, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{root}/sf0.001"))
+    assert plan.count("invoice_lines.parquet") == 1 and "WindowGroupLimit" in plan

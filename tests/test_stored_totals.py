@@ -73,8 +73,8 @@ def test_uninvoiced_orders_do_not_depend_on_batches(spark, root):
     for part, files in ((early, 3), (~early, 2)):
         t.sales_orders.where(part).repartition(files).write.mode("append").parquet(f"{folder}/orders")
         t.invoices.where(part).repartition(1).write.mode("append").parquet(f"{folder}/invoices")
-        updates = fulfilment.order_invoice_updates(read_table_stream(spark, f"{folder}/orders", "sales_orders"),
-                                                   read_table_stream(spark, f"{folder}/invoices", "invoices"))
+        updates = fulfilment.order_invoice_updates(read_table_stream(spark, f"{folder}/orders", "sales_orders", batch_bytes=1),
+                                                   read_table_stream(spark, f"{folder}/invoices", "invoices", batch_bytes=1))
         aggregates.run_upsert(updates, result).awaitTermination()
     got = fulfilment.uninvoiced_orders(aggregates.read_result(spark, result, updates)).collect()
     assert as_multiset(got) == as_multiset(jobs.uninvoiced_orders_stream(spark, f"{root}/sf0.001").collect())

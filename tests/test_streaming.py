@@ -58,7 +58,7 @@ def test_invoice_revenue_stream_resumes_and_matches_batch(spark, root, scale):
     invoices = load_tables(spark, folder).invoices
     got = _run_in_two_sessions(
         spark,
-        lambda: aggregates.invoice_revenue_updates(read_table_stream(spark, source, "invoice_lines"), invoices),
+        lambda: aggregates.invoice_revenue_updates(read_table_stream(spark, source, "invoice_lines", batch_bytes=1), invoices),
         parts, source, ["month_start"], aggregates.invoice_revenue_table)
     columns, expected = duckdb_rows(folder, statement("invoice_revenue_stream"))
     assert got.columns == columns
@@ -72,7 +72,7 @@ def test_customer_balance_stream_matches_batch(spark, root):
     source = tempfile.mkdtemp(prefix="source-")
     got = _run_in_two_sessions(
         spark,
-        lambda: aggregates.customer_balance_updates(read_table_stream(spark, source, "customer_transactions")),
+        lambda: aggregates.customer_balance_updates(read_table_stream(spark, source, "customer_transactions", batch_bytes=1)),
         parts, source, ["customer_id"], aggregates.customer_balance_table)
     _, expected = duckdb_rows(folder, statement("customer_balance_stream"))
     assert as_multiset(got.collect()) == as_multiset(expected)
@@ -86,12 +86,30 @@ def test_item_units_stream_matches_batch(spark, root):
     orders = load_tables(spark, folder).sales_orders
     got = _run_in_two_sessions(
         spark,
-        lambda: aggregates.item_units_updates(read_table_stream(spark, source, "order_lines"), orders),
+        lambda: aggregates.item_units_updates(read_table_stream(spark, source, "order_lines", batch_bytes=1), orders),
         parts, source, ["month_start", "stock_item_id"], aggregates.item_units_table)
     _, expected = duckdb_rows(folder, statement("item_units_stream"))
     assert as_multiset(got.collect()) == as_multiset(expected)
 
 
+def test_many_small_files_make_few_batches(spark, root):
+    """200 files run in two batches, one for each start, and give the batch answer."""
+    folder = f"{root}/sf0.001"
+    parts = _write_parts(pq.read_table(table_path(folder, "customer_transactions")),
+                         tempfile.mkdtemp(prefix="parts-"), 200, extra_copies=10)
+    source, base = tempfile.mkdtemp(prefix="source-"), tempfile.mkdtemp(prefix="few-batches-")
+    result = aggregates.StreamResult(f"{base}/ck", f"{base}/table", ["customer_id"])
+    for batch in (parts[:100], parts[100:]):
+        for path in batch:
+            os.link(path, f"{source}/{os.path.basename(path)}")
+        updates = aggregates.customer_balance_updates(read_table_stream(spark, source, "customer_transactions"))
+        aggregates.run_upsert(updates, result).awaitTermination()
+    assert sorted(n for n in os.listdir(result.table) if n.startswith("batch_id")) == ["batch_id=0", "batch_id=1"]
+    got = aggregates.customer_balance_table(aggregates.read_result(spark, result, updates))
+    _, expected = duckdb_rows(folder, statement("customer_balance_stream"))
+    assert as_multiset(got.collect()) == as_multiset(expected)
+
+
 def _line(line_id, invoice_id, qty, price, arrived):
     return (line_id, invoice_id, 1, "made-up test line", 1, qty, decimal.Decimal(price), decimal.Decimal("0.150"),
             decimal.Decimal("0"), decimal.Decimal("0"), decimal.Decimal("0"), arrived)
@@ -121,7 +139,7 @@ def test_lateness_sets_late_lines_aside(spark, broadcast):
         produced = [p for p in os.listdir(f"{base}/f{i}") if p.endswith(".parquet")][0]
         os.link(f"{base}/f{i}/{produced}", f"{source}/part-{i}.parquet")
         os.utime(f"{source}/part-{i}.parquet", (time.time() + i, time.time() + i))
-    classified = lateness.classify_lines(read_table_stream(spark, source, "invoice_lines"), invoices, 31)
+    classified = lateness.classify_lines(read_table_stream(spark, source, "invoice_lines", batch_bytes=1), invoices, 31)
     lateness.run_revenue_with_lateness(classified, f"{base}/months", f"{base}/late", f"{base}/ck").awaitTermination()
     months = {r.month_start: (r.lines, r.revenue, r.late_lines)
               for r in lateness.read_months(spark, f"{base}/months", f"{base}/late").collect()}
@@ -145,7 +163,7 @@ def test_lateness_stream_resumes_and_loses_nothing(spark, root):
         for files in batches:
             for path in files:
                 os.link(path, f"{source}/{os.path.basename(path)}")
-            classified = lateness.classify_lines(read_table_stream(spark, source, "invoice_lines"), invoices, 31)
+            classified = lateness.classify_lines(read_table_stream(spark, source, "invoice_lines", batch_bytes=1), invoices, 31)
             lateness.run_revenue_with_lateness(classified, f"{base}/months", f"{base}/late",
                                                f"{base}/ck").awaitTermination()
         return lateness.read_months(spark, f"{base}/months", f"{base}/late")
