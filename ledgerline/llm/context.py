@@ -1,24 +1,24 @@
-"""Language-model scores from context-tree weighting over the bytes of words."""
+"""Language-model scores from context-tree weighting over the bytes of texts."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import slices, stored, texts
 
-#: Bytes of context; contexts end at the start of the word.
-DEPTH = 6
-#: Bytes of text, and distinct words, that are scored together with the part of the model they need.
-BLOCK_BYTES, BLOCK_WORDS = 32 << 20, 500_000
-SPACE = 32
+#: Bytes of context, across words; with the byte itself they fill a 64-bit number.
+DEPTH = 7
+#: Nearest context bytes by which the tree is dealt into parts; the tree above them is small.
+TOP = 2
+#: Bytes of text that are counted and scored together, and bytes of text for each part of the tree.
+BLOCK_BYTES, PART_BYTES = 32 << 20, 16 << 20
+LOG2 = np.log(2)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -28,127 +28,178 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - steps
 
 
+HALVES, WHOLES = (log_gamma(np.arange(4096) + shift) for shift in (0.5, 1.0))
+
+
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log chance of a bit sequence under the Krichevsky-Trofimov estimator."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    """Log chance of a bit sequence under the Krichevsky-Trofimov estimator, from its whole numbers of bits."""
+    def look_up(table, shift, count):
+        out = table[np.minimum(count, len(table) - 1)]
+        large = count >= len(table)
+        out[large] = log_gamma(count[large] + shift)
+        return out
+    return look_up(HALVES, 0.5, zeros) + look_up(HALVES, 0.5, ones) - look_up(WHOLES, 1.0, zeros + ones) - np.log(np.pi)
 
 
-def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each word and the space after it, packed with its context, and the words' numbers of them.
+def text_grams(tokens: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of each text packed with its context, and the texts' numbers of bytes.
 
-    The nearest context byte comes first and the byte itself last; spaces stand
-    for what lies before the word.
+    A text is its tokens with a space after each.  The nearest context byte comes
+    first and the byte itself last; spaces stand for what lies before the text.
     """
-    text = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    size = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    inside = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
-    key = np.zeros(len(text), np.int64)
+    joined = [b" " * DEPTH + b" ".join(words) + b" " for words in tokens]
+    size = np.fromiter(map(len, joined), np.int64, len(joined))
+    text = np.frombuffer(b"".join(joined), np.uint8).astype(np.uint64)
+    gram = text.copy()
     for back in range(1, DEPTH + 1):
-        earlier = np.concatenate([np.full(back, SPACE), text])[:len(text)]
-        key = key << 8 | np.where(inside >= back, earlier, SPACE)
-    return key << 8 | text, size
-
-
-def weigh(grams: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Context-tree weighting below one nearest context byte.
-
-    ``grams`` are sorted; ``count`` is how often training has them.  Each of a
-    byte's eight bits is a binary source of its own for each prefix of bits.
-    Returns the chance of each gram's bits, mixed over all depths from 1 on
-    (nan: no data), and for each bit prefix the log of the weighted chance, the
-    zeros and the ones.
+        gram[back:] |= text[:-back] << np.uint64(8 * (DEPTH + 1 - back))
+    inside = np.ones(len(text), bool)
+    inside[((np.cumsum(size) - size)[:, None] + np.arange(DEPTH)).ravel()] = False
+    return gram[inside], size - DEPTH
+
+
+def add_counts(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of several sorted arrays, in order, with their counts summed up."""
+    gram, count = np.concatenate(grams), np.concatenate(counts).astype(np.int64)
+    order = np.argsort(gram, kind="stable")
+    gram = gram[order]
+    first = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
+    return gram[first], np.add.reduceat(count[order], first)
+
+
+def deal(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts grams by the part of the tree they belong to, where each part starts, and its number."""
+    part = ((grams >> np.uint64(8 * (DEPTH + 1 - TOP))).astype(np.int64) * 40503 & 65535) % parts
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+    return order, first, part[first]
+
+
+class Level:
+    """One depth of a part of the tree: distinct (context, byte) pairs in order, with their counts."""
+
+    def __init__(self, pairs: np.ndarray, count: np.ndarray):
+        self.pairs, self.count = pairs, count
+
+    def shorten(self, depth: int) -> Level:
+        """The pairs with ``depth`` context bytes; ``up`` says which of them each longer pair belongs to."""
+        dropped = ((1 << 8 * (DEPTH - depth)) - 1) << 8
+        pairs, self.up = np.unique(self.pairs & np.uint64(~dropped & (1 << 64) - 1), return_inverse=True)
+        return Level(pairs, np.bincount(self.up, self.count, len(pairs)).astype(np.int64))
+
+    def weigh(self, k: int, below: Level | None) -> None:
+        """Weigh bit ``k`` of the bytes: a binary source for each context and each prefix of ``k`` bits."""
+        node = self.pairs >> np.uint64(8 - k)
+        new = np.r_[True, node[1:] != node[:-1]]
+        self.first, self.node = np.flatnonzero(new), np.cumsum(new) - 1
+        bit = (self.pairs >> np.uint64(7 - k) & np.uint64(1)).astype(bool)
+        self.ones, self.total = np.add.reduceat(self.count * bit, self.first), np.add.reduceat(self.count, self.first)
+        self.weighted = log_estimate(self.total - self.ones, self.ones)
+        self.share = np.ones(len(self.first))
+        if below:
+            split = np.bincount(self.node[below.up[below.first]], below.weighted, len(self.first))
+            self.share, self.weighted = mix(self.weighted, split)
+        self.known = self.total[self.node] > 0
+        self.own = chance(bit, self.ones[self.node], self.total[self.node])
+
+
+def mix(estimate: np.ndarray, split: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The share of a context's own estimate against that of its longer contexts, and the log of the weighted chance."""
+    weighted = np.logaddexp(estimate, split) - LOG2
+    return np.exp(estimate - LOG2 - weighted), weighted
+
+
+def chance(bit: np.ndarray, ones: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The chance of each bit after ``ones`` ones among ``total`` bits."""
+    return (np.where(bit, ones, total - ones) + 0.5) / (total + 1)
+
+
+def grow(grams: np.ndarray, count: np.ndarray) -> list[Level]:
+    """The levels of a part of the tree, from the longest contexts to those of ``TOP`` bytes."""
+    levels = [Level(grams, count)]
+    for depth in range(DEPTH - 1, TOP - 1, -1):
+        levels.append(levels[-1].shorten(depth))
+    return levels
+
+
+def weigh_bit(levels: list[Level], k: int) -> None:
+    for below, level in zip([None, *levels], levels):
+        level.weigh(k, below)
+
+
+def sum_top(levels: list[Level]) -> np.ndarray:
+    """For each nearest byte and bit prefix: the summed log chances of the contexts of ``TOP`` bytes, zeros and ones."""
+    sums = np.zeros((3, 65536))
+    for k in range(8):
+        weigh_bit(levels, k)
+        top = levels[-1]
+        pair = top.pairs[top.first]
+        at = (pair >> np.uint64(56)).astype(np.int64) << 8 | 1 << k | (pair & np.uint64(255)).astype(np.int64) >> 8 - k
+        for row, value in zip(sums, (top.weighted, top.total - top.ones, top.ones)):
+            row += np.bincount(at, value, 65536)
+    return sums
+
+
+def score_grams(levels: list[Level], upper: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The log10 chance of each gram's byte, mixed over all depths.
+
+    ``upper`` has share, ones and total of the empty context and of each nearest
+    byte.  Where training lacks the next longer context, the present one decides.
     """
-    byte = grams & 255
-    k = np.arange(8)
-    prefix = (1 << k) | (byte[:, None] >> (8 - k))
-    bit = (byte[:, None] >> (7 - k) & 1).astype(bool)
-    weight = np.repeat(count[:, None].astype(float), 8, axis=1)
-    levels = []
-    for depth in range(1, DEPTH + 1):
-        context = grams >> 8 * (DEPTH - depth + 1)
-        number = np.cumsum(np.diff(context, prepend=context[:1]) != 0)
-        node, first, where = np.unique((number[:, None] << 8 | prefix).ravel(), return_index=True, return_inverse=True)
-        where = where.ravel()
-        ones = np.bincount(where, (weight * bit).ravel(), len(node))
-        levels.append((node, first, where, np.bincount(where, weight.ravel(), len(node)) - ones, ones))
-    chance = weighted = below = None
-    for node, first, where, zeros, ones in reversed(levels):
-        total = zeros + ones
-        own = np.where(bit.ravel(), ones[where] + 0.5, zeros[where] + 0.5) / (total[where] + 1)
-        estimate = log_estimate(zeros, ones)
-        if chance is None:
-            chance, weighted = own, estimate
-        else:
-            child_first, child_weighted, child_total = below
-            split = np.bincount(where[child_first], child_weighted, len(node))
-            weighted = np.logaddexp(estimate, split) - np.log(2)
-            share = np.exp(estimate - np.log(2) - weighted)[where]
-            chance = np.where(known, share * own + (1 - share) * chance, own)
-        known = total[where] > 0
-        below = (first, weighted, total)
-    node, _, _, zeros, ones = levels[0]
-    root = np.zeros((3, 256))
-    root[:, node & 255] = weighted, zeros, ones
-    return np.where(known, chance, np.nan).reshape(-1, 8), root
-
-
-def finish(grams: np.ndarray, chance: np.ndarray, roots: np.ndarray) -> np.ndarray:
-    """The log10 chance of each gram's byte, with the empty context mixed in; ``roots`` sums what ``weigh`` gave."""
-    split, zeros, ones = roots
-    estimate = log_estimate(zeros, ones)
-    share = np.exp(estimate - np.logaddexp(estimate, split))
-    byte, k = (grams & 255)[:, None], np.arange(8)
-    prefix, bit = (1 << k) | (byte >> (8 - k)), (byte >> (7 - k) & 1).astype(bool)
-    own = np.where(bit, ones[prefix] + 0.5, zeros[prefix] + 0.5) / (zeros + ones + 1)[prefix]
-    return np.log10(np.where(np.isnan(chance), own, share[prefix] * own + (1 - share[prefix]) * np.nan_to_num(chance))).sum(axis=1)
-
-
-def score_words(words: DataFrame) -> DataFrame:
-    """Train on ``words`` (``word``, ``n``: its count in training) and add each word's log10 chance, ``score``.
-
-    The empty word ends a text.  Counts of byte grams are summed up over all
-    words; the tree below each nearest context byte is weighed by one task, over
-    distinct grams only, and each block of words fetches the grams it has.
+    score = np.zeros(len(levels[0].pairs))
+    top = levels[-1]
+    byte, nearest = (top.pairs & np.uint64(255)).astype(np.int64), (top.pairs >> np.uint64(56)).astype(np.int64)
+    for k in range(8):
+        weigh_bit(levels, k)
+        prefix, bit = 1 << k | byte >> 8 - k, (byte >> 7 - k & 1).astype(bool)
+        at = [prefix, nearest << 8 | prefix]
+        steps = [(share[i], chance(bit, ones[i], total[i])) for i, (share, ones, total) in zip(at, upper)]
+        mixed, rest = np.zeros(len(byte)), np.ones(len(byte))
+        for (share, own), known in zip(steps, (upper[1][2][at[1]] > 0, top.known)):
+            mixed, rest = mixed + rest * own * np.where(known, share, 1), rest * np.where(known, 1 - share, 0)
+        for level, below in zip(levels[:0:-1], levels[-2::-1]):
+            share = level.share[level.node][below.up]
+            mixed, rest, own = mixed[below.up], rest[below.up], level.own[below.up]
+            mixed, rest = mixed + rest * own * np.where(below.known, share, 1), rest * np.where(below.known, 1 - share, 0)
+        score += np.log10(mixed + rest * levels[0].own)
+    return score
+
+
+def score_blocks(used: DataFrame) -> DataFrame:
+    """The scores of the grams of each block: ``block``, ``part`` and ``scores`` (32-bit floats in the grams' order).
+
+    ``used`` has the sorted ``grams`` of each ``block`` and ``part`` with their
+    ``counts`` in training.  Each part of the tree is weighed by one task; what
+    they hand up to the two top levels is at most 65,536 rows.
     """
-    blocks = int(words.count() // BLOCK_WORDS + 1)
-    words = words.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(blocks)))
-
-    def count_grams(table: pa.Table) -> pa.Table:
-        grams, size = word_grams(table.column("word").to_pylist())
-        keys, where = np.unique(grams, return_inverse=True)
-        count = np.bincount(where, np.repeat(table.column("n").to_numpy(), size)).astype(np.int64)
-        return pa.table({"block": np.full(len(keys), table.column("block")[0].as_py(), np.int64), "gram": keys, "n": count})
-
-    used = stored(words.groupBy("block").applyInArrow(count_grams, "block long, gram long, n long"), "byte-grams")
-    nearest = F.shiftright("gram", 8 * DEPTH)
-
-    def weigh_tree(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("gram")
-        chance, root = weigh(pdf["gram"].to_numpy(), pdf["n"].to_numpy())
-        return pd.DataFrame({"gram": [*pdf["gram"], -1], "chance": [*(c.tobytes() for c in chance.astype(np.float32)), root.tobytes()]})
-
-    tree = stored(used.groupBy("gram").agg(F.sum("n").alias("n")).groupBy(nearest.alias("nearest")).applyInPandas(
-        weigh_tree, "gram long, chance binary"), "context-tree")
-    parts = [np.frombuffer(r.chance).reshape(3, 256) for r in tree.where("gram = -1").collect()]  # 256 at most
-    roots = np.sum(parts, axis=0) if parts else np.zeros((3, 256))
-
-    def finish_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = batch.column("gram").to_numpy()
-            chance = np.frombuffer(b"".join(batch.column("chance").to_pylist()), np.float32).reshape(-1, 8)
-            yield pa.RecordBatch.from_arrays([batch.column("gram"), pa.array(finish(grams, chance, roots))], ["gram", "score"])
-
-    scored = tree.where("gram >= 0").mapInArrow(finish_grams, "gram long, score double")
-
-    def add_up(words: pa.Table, grams: pa.Table) -> pa.Table:
-        keys, value = grams.column("gram").to_numpy(), grams.column("score").to_numpy()
-        order = np.argsort(keys)
-        own, size = word_grams(words.column("word").to_pylist())
-        each = value[order][np.searchsorted(keys, own, sorter=order)]
-        return pa.table({"word": words.column("word"), "n": words.column("n"), "score": np.add.reduceat(each, np.cumsum(size) - size)})
-
-    needed = used.select("block", "gram").join(scored, "gram")
-    return words.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(add_up, "word binary, n long, score double")
+    def arrays(table: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        return ([np.frombuffer(x, np.uint64) for x in table.column("grams").to_pylist()],
+                [np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()])
+
+    def hand_up(table: pa.Table) -> pa.Table:
+        sums = sum_top(grow(*add_counts(*arrays(table))))
+        at = np.flatnonzero(sums[1] + sums[2])
+        return pa.table({"at": at, "split": sums[0][at], "zeros": sums[1][at].astype(np.int64), "ones": sums[2][at].astype(np.int64)})
+
+    handed = used.groupBy("part").applyInArrow(hand_up, "at long, split double, zeros long, ones long")
+    rows = handed.groupBy("at").agg(*[F.sum(c).alias(c) for c in ("split", "zeros", "ones")]).toArrow()
+    split, zeros, ones = np.zeros(65536), np.zeros(65536, np.int64), np.zeros(65536, np.int64)
+    for array, name in ((split, "split"), (zeros, "zeros"), (ones, "ones")):
+        array[rows.column("at").to_numpy()] = rows.column(name).to_numpy()
+    share, weighted = mix(log_estimate(zeros, ones), split)
+    all_zeros, all_ones = (x.reshape(256, 256).sum(axis=0) for x in (zeros, ones))
+    root, _ = mix(log_estimate(all_zeros, all_ones), weighted.reshape(256, 256).sum(axis=0))
+    upper = [(root, all_ones, all_zeros + all_ones), (share, ones, zeros + ones)]
+
+    def score_part(table: pa.Table) -> pa.Table:
+        grams, counts = arrays(table)
+        distinct, count = add_counts(grams, counts)
+        value = score_grams(grow(distinct, count), upper).astype(np.float32)
+        return pa.table({"block": table.column("block"), "part": table.column("part"),
+                         "scores": pa.array([value[np.searchsorted(distinct, g)].tobytes() for g in grams], pa.binary())})
+
+    return used.groupBy("part").applyInArrow(score_part, "block long, part long, scores binary")
 
 
 def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -159,44 +210,72 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
     (log10 chance of the text under context-tree weighting; divided by the
     number of bytes it gives the code length per byte).  Letters A-Z count as
     lower case; a text is its words, a space after each, and an end.  Texts are
-    dealt into blocks, and each block fetches the scores of its own words only.
-    Null and empty texts are just an end; repeated rows are scored each, and
-    train as often as they appear.
+    dealt into blocks, and each block fetches only what its own words and byte
+    strings need.  Null and empty texts are just an end; repeated rows are
+    scored each, and train as often as they appear.
     """
     rows = texts(docs, id_col, text_col).withColumn("train", F.coalesce(training, F.lit(True)))
-    blocks = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks, parts = int(size // BLOCK_BYTES + 1), int(min(size // PART_BYTES + 1, 65536))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)))
 
-    def count_words(table: pa.Table) -> pa.Table:
-        seen, learned = Counter(), Counter()
+    def split_words(batch: pa.RecordBatch) -> list[list[bytes]]:
+        return [[*text.lower().split(), b""] for text in batch.column("text").to_pylist()]
+
+    def count_block(table: pa.Table) -> pa.Table:
+        seen, learned, grams, counts = Counter(), Counter(), [], []
         for batch in slices(table.to_batches()):
-            for text, train in zip(batch.column("text").to_pylist(), batch.column("train").to_pylist()):
-                count = learned if train else seen
-                count.update(text.lower().split())
-                count[b""] += 1
+            tokens, train = split_words(batch), np.array(batch.column("train").to_pylist(), bool)
+            for words, learn in zip(tokens, train):
+                (learned if learn else seen).update(words)
+            gram, length = text_grams(tokens)
+            trained = np.repeat(train, length)
+            gram_seen, (gram_learned, count) = np.unique(gram[~trained]), np.unique(gram[trained], return_counts=True)
+            grams += [gram_seen, gram_learned]
+            counts += [np.zeros(len(gram_seen), np.int64), count]
         words = list(learned | seen)
-        return pa.table({"block": pa.array(np.full(len(words), table.column("block")[0].as_py(), np.int64)),
-                         "word": pa.array(words, pa.binary()), "n": pa.array([learned[w] for w in words], pa.int64())})
-
-    used = stored(rows.groupBy("block").applyInArrow(count_words, "block long, word binary, n long"), "block-words")
-    words = stored(used.groupBy("word").agg(F.sum("n").alias("n")), "words")
+        gram, count = add_counts(grams, counts)
+        order, first, part = deal(gram, parts)
+        pieces = [np.split(x[order], first[1:]) for x in (gram, count.astype(np.uint32))]
+        block = table.column("block")[0].as_py()
+        of_words = pa.table({"word": pa.array(words, pa.binary()), "n": pa.array([learned[w] for w in words], pa.int64())})
+        of_grams = pa.table({"part": part, **{name: pa.array([x.tobytes() for x in piece], pa.binary())
+                                              for name, piece in zip(("grams", "counts"), pieces)}})
+        both = pa.concat_tables([of_words, of_grams], promote_options="default")
+        return both.add_column(0, "block", pa.array(np.full(len(both), block, np.int64)))
+
+    used = stored(rows.groupBy("block").applyInArrow(
+        count_block, "block long, word binary, n long, part long, grams binary, counts binary"), "block-counts")
+    used_words = used.where("word is not null").select("block", "word", "n")
+    words = stored(used_words.groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    known = score_words(words)
+    scored = score_blocks(used.where("part is not null").select("block", "part", "grams", "counts"))
 
-    def add_up(docs: pa.Table, words: pa.Table) -> pa.Table:
-        row = dict(zip(words.column("word").to_pylist(), range(words.num_rows)))
-        n, value = words.column("n").to_numpy(), words.column("score").to_numpy()
+    def add_up(docs: pa.Table, needed: pa.Table) -> pa.Table:
+        known = needed.filter(needed.column("word").is_valid())
+        row = dict(zip(known.column("word").to_pylist(), range(known.num_rows)))
+        n = known.column("n").to_numpy()
         base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
+        batches = list(slices(docs.to_batches()))
+        grams = [np.unique(text_grams(split_words(batch))[0]) for batch in batches]
+        grams, _ = add_counts(grams, [np.zeros(len(g), np.uint8) for g in grams])
+        by_part = needed.filter(needed.column("part").is_valid()).sort_by("part")
+        value = np.empty(len(grams), np.float32)
+        value[deal(grams, parts)[0]] = np.frombuffer(b"".join(by_part.column("scores").to_pylist()), np.float32)
         out = []
-        for batch in slices(docs.to_batches()):
-            tokens = [[*text.lower().split(), b""] for text in batch.column("text").to_pylist()]
+        for batch in batches:
+            tokens = split_words(batch)
             size = np.fromiter(map(len, tokens), np.int64, len(tokens))
             at = np.fromiter(map(row.__getitem__, chain.from_iterable(tokens)), np.int64, int(size.sum()))
-            sums = [np.add.reduceat(x[at], np.cumsum(size) - size) for x in ((n > 0).astype(np.int64), base, value)]
+            sums = [np.add.reduceat(x[at], np.cumsum(size) - size) for x in ((n > 0).astype(np.int64), base)]
+            gram, length = text_grams(tokens)
+            own, where = np.unique(gram, return_inverse=True)
+            each = value[np.searchsorted(grams, own)].astype(float)[where]
             out.append(pa.table({"doc_id": batch.column("doc_id"), "held_out": pa.array(~np.array(batch.column("train").to_pylist(), bool)), "n_tokens": size,
-                                 "n_known": sums[0], "train_tokens": np.full(len(size), total, np.int64), "base_score": sums[1], "score": sums[2]}))
+                                 "n_known": sums[0], "train_tokens": np.full(len(size), total, np.int64), "base_score": sums[1],
+                                 "score": np.add.reduceat(each, np.cumsum(length) - length)}))
         return pa.concat_tables(out)
 
-    needed = used.select("block", "word").join(known, "word")
+    needed = used_words.select("block", "word").join(words, "word").unionByName(scored, allowMissingColumns=True)
     return rows.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -9,20 +10,20 @@ from pyspark.sql import functions as F
 from ledgerline.llm import context, jobs
 
 
-def plain_tree(words):
-    """The same model written out node by node: the chance of each word in ``words`` (word: count)."""
+def plain_tree(texts):
+    """The same model written out node by node: the score of each of ``texts`` (words, whether it trains)."""
     counts = defaultdict(lambda: [0, 0])
 
-    def steps(word):
-        text = b" " * context.DEPTH + word + b" "
+    def steps(words):
+        text = b" " * context.DEPTH + b"".join(w + b" " for w in [*words, b""])
         for i in range(context.DEPTH, len(text)):
             for k in range(8):
                 yield text[:i][::-1][:context.DEPTH], (k, text[i] >> (8 - k)), text[i] >> (7 - k) & 1
 
-    for word, n in words.items():
-        for before, bits, bit in steps(word):
+    for words, train in texts:
+        for before, bits, bit in steps(words) if train else ():
             for d in range(context.DEPTH + 1):
-                counts[before[:d], bits][bit] += n
+                counts[before[:d], bits][bit] += 1
     children = defaultdict(set)
     for before, bits in counts:
         if before:
@@ -32,6 +33,7 @@ def plain_tree(words):
         a, b = counts[node]
         return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
 
+    @cache
     def weighted(node):
         if len(node[0]) == context.DEPTH:
             return estimate(node)
@@ -45,14 +47,20 @@ def plain_tree(words):
         share = math.exp(estimate(node) - math.log(2) - weighted(node))
         return share * own + (1 - share) * chance(before, bits, bit, d + 1)
 
-    return {w: sum(math.log10(chance(*s, 0)) for s in steps(w)) for w in words}
+    return [sum(math.log10(chance(*s, 0)) for s in steps(words)) for words, _ in texts]
 
 
-def test_word_scores_equal_the_plain_tree(spark):
-    words = {b"": 5, b"the": 9, b"then": 3, b"other": 2, b"held": 0, b"\xc3\xa9t\xc3\xa9": 1, b"aaaaaaaaaaaa": 4}
-    df = spark.createDataFrame([(bytearray(w), n) for w, n in words.items()], "word binary, n long")
-    got = {bytes(r.word): r.score for r in context.score_words(df).collect()}
-    assert got == pytest.approx(plain_tree(words), rel=1e-5)
+@pytest.mark.parametrize("size", [1 << 24, 40])
+def test_scores_equal_the_plain_tree(spark, monkeypatch, size):
+    """With one block and part, and with several of each; the last text's word order is that of no training text."""
+    monkeypatch.setattr(context, "BLOCK_BYTES", size)
+    monkeypatch.setattr(context, "PART_BYTES", size)
+    texts = ["the other then the", "then the other", "\u00e9t\u00e9 aaaaaaaaaaaaa", "", None, "the other then the", "new the", "other the then the"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in context.score(docs, F.col("doc_id") < 6).collect()}
+    expected = plain_tree([((t or "").encode().split(), i < 6) for i, t in enumerate(texts)])
+    assert [got[i] for i in range(len(texts))] == pytest.approx(expected, rel=1e-5)
+    assert got[7] < got[0]
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 25, 1000])
@@ -72,8 +80,16 @@ def test_base_scores_and_odd_rows(spark, odd_docs, monkeypatch, block_bytes):
 
 
 def test_held_out_texts(spark, root):
-    """The model spreads its chances over all possible words; word frequencies leave out unseen ones, so they look a little better."""
+    """The model beats word frequencies on texts it has not seen, and finds them likelier than the same words shuffled."""
     rows = jobs.score_language(spark, f"{root}/sf0.1").collect()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 10 == 0) for r in rows)
     held = [r for r in rows if r.held_out]
-    assert sum(r.score for r in held) > 1.04 * sum(r.base_score for r in held)
+    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_shuffled_words_score_worse(spark, small_docs):
+    shuffled = small_docs.select((-F.col("doc_id") - 1).alias("doc_id"), F.array_join(F.shuffle(F.split("text", r"\s+"), F.lit(7)), " ").alias("text"))
+    rows = context.score(small_docs.select("doc_id", "text").union(shuffled).where("text is not null"), F.col("doc_id") % 10 > 0).collect()
+    score = {r.doc_id: r.score for r in rows}
+    held = [i for i in score if i >= 0 and i % 10 == 0]
+    assert sum(score[i] for i in held) > sum(score[-i - 1] for i in held)
