@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ DEPTH = 7
 #: Nearest context bytes by which the tree is dealt into parts; the tree above them is small.
 TOP = 2
 #: Bytes of text that are counted and scored together, and bytes of text for each part of the tree.
-BLOCK_BYTES, PART_BYTES = 32 << 20, 16 << 20
+BLOCK_BYTES, PART_BYTES = 32 << 20, 4 << 20
 LOG2 = np.log(2)
 
 
@@ -76,6 +77,16 @@ def deal(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return order, first, part[first]
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress whole numbers, all first bytes before all second bytes and so on."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), 1)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 class Level:
     """One depth of a part of the tree: distinct (context, byte) pairs in order, with their counts."""
 
@@ -169,13 +180,13 @@ def score_grams(levels: list[Level], upper: list[tuple[np.ndarray, np.ndarray, n
 def score_blocks(used: DataFrame) -> DataFrame:
     """The scores of the grams of each block: ``block``, ``part`` and ``scores`` (32-bit floats in the grams' order).
 
-    ``used`` has the sorted ``grams`` of each ``block`` and ``part`` with their
-    ``counts`` in training.  Each part of the tree is weighed by one task; what
+    ``used`` has the sorted ``grams`` of each ``block`` and ``part``, packed as
+    differences, with their ``counts`` in training.  Each part of the tree is weighed by one task; what
     they hand up to the two top levels is at most 65,536 rows.
     """
     def arrays(table: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        return ([np.frombuffer(x, np.uint64) for x in table.column("grams").to_pylist()],
-                [np.frombuffer(x, np.uint32) for x in table.column("counts").to_pylist()])
+        return ([np.cumsum(unpack(x, np.uint64)) for x in table.column("grams").to_pylist()],
+                [unpack(x, np.uint32) for x in table.column("counts").to_pylist()])
 
     def hand_up(table: pa.Table) -> pa.Table:
         sums = sum_top(grow(*add_counts(*arrays(table))))
@@ -223,24 +234,22 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
         return [[*text.lower().split(), b""] for text in batch.column("text").to_pylist()]
 
     def count_block(table: pa.Table) -> pa.Table:
-        seen, learned, grams, counts = Counter(), Counter(), [], []
+        seen, learned, gram, count = Counter(), Counter(), np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in slices(table.to_batches()):
             tokens, train = split_words(batch), np.array(batch.column("train").to_pylist(), bool)
             for words, learn in zip(tokens, train):
                 (learned if learn else seen).update(words)
-            gram, length = text_grams(tokens)
+            own, length = text_grams(tokens)
             trained = np.repeat(train, length)
-            gram_seen, (gram_learned, count) = np.unique(gram[~trained]), np.unique(gram[trained], return_counts=True)
-            grams += [gram_seen, gram_learned]
-            counts += [np.zeros(len(gram_seen), np.int64), count]
+            others, (own, times) = np.unique(own[~trained]), np.unique(own[trained], return_counts=True)
+            gram, count = add_counts([gram, others, own], [count, np.zeros(len(others), np.int64), times])
         words = list(learned | seen)
-        gram, count = add_counts(grams, counts)
         order, first, part = deal(gram, parts)
-        pieces = [np.split(x[order], first[1:]) for x in (gram, count.astype(np.uint32))]
+        grams, counts = (np.split(x[order], first[1:]) for x in (gram, count.astype(np.uint32)))
         block = table.column("block")[0].as_py()
         of_words = pa.table({"word": pa.array(words, pa.binary()), "n": pa.array([learned[w] for w in words], pa.int64())})
-        of_grams = pa.table({"part": part, **{name: pa.array([x.tobytes() for x in piece], pa.binary())
-                                              for name, piece in zip(("grams", "counts"), pieces)}})
+        of_grams = pa.table({"part": part, "grams": pa.array([pack(np.diff(x, prepend=np.uint64(0))) for x in grams], pa.binary()),
+                             "counts": pa.array([pack(x) for x in counts], pa.binary())})
         both = pa.concat_tables([of_words, of_grams], promote_options="default")
         return both.add_column(0, "block", pa.array(np.full(len(both), block, np.int64)))
 
@@ -257,8 +266,9 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
         n = known.column("n").to_numpy()
         base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
         batches = list(slices(docs.to_batches()))
-        grams = [np.unique(text_grams(split_words(batch))[0]) for batch in batches]
-        grams, _ = add_counts(grams, [np.zeros(len(g), np.uint8) for g in grams])
+        grams = np.empty(0, np.uint64)
+        for batch in batches:
+            grams = np.union1d(grams, text_grams(split_words(batch))[0])
         by_part = needed.filter(needed.column("part").is_valid()).sort_by("part")
         value = np.empty(len(grams), np.float32)
         value[deal(grams, parts)[0]] = np.frombuffer(b"".join(by_part.column("scores").to_pylist()), np.float32)
