@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import bracket_label, date_text, month_start, starts_with_ci
@@ -17,6 +17,8 @@ from ledgerline.sources import Tables
 
 ADDRESS_COLUMNS = ("delivery_address_line1", "delivery_address_line2",
                    "postal_address_line1", "postal_address_line2")
+#: Shortened names that one task compares; more names make more tasks, not larger ones.
+TASK_NAMES = 200_000
 
 
 def customer_addresses(t: Tables, prefix: str = "Quillfeather Toys") -> DataFrame:
@@ -127,28 +129,37 @@ def customer_revenue_month_pivot(t: Tables, year: int = 2015) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,2)").alias(c) for c in names])
 
 
-def customer_master(t: Tables) -> DataFrame:
-    """Every customer with the smallest ``customer_id`` among its likely duplicates, and their number.
+def near_names(names: DataFrame) -> DataFrame:
+    """Links (``id``, ``near``) between the ``names`` of one ``city`` that are one edit apart, directly or through others.
 
-    Customers of one city match if their names are equal or one edit apart,
-    ignoring case and surplus white space; matches of matches belong together.
     Names are not compared pair by pair: each is written down once without each
     of its letters.  Two names that agree without the letter at the same place
     differ by a replaced letter, and a name that equals another without one
     letter by an inserted one.
     """
+    size = F.char_length("name")
+    tasks = int((names.agg(F.sum(size)).first()[0] or 0) // TASK_NAMES + 1)
+    cuts = names.where("name <> ''").select("city", "id", F.posexplode(F.transform(
+        F.sequence(F.lit(1), size), lambda i: F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, size)))).alias("place", "cut"))
+    whole = names.where("city is not null and name is not null").select("city", "id", F.lit(-1).alias("place"), F.col("name").alias("cut"))
+    written = cuts.unionByName(whole).repartition(tasks, "city", "cut")
+    replaced = F.min("id").over(Window.partitionBy("city", "cut", "place"))
+    inserted = F.min(F.when(F.col("place") < 0, F.col("id"))).over(Window.partitionBy("city", "cut"))
+    return written.select("id", "place", replaced.alias("replaced"), inserted.alias("inserted")).where("place >= 0").select(
+        "id", F.explode(F.array("replaced", "inserted")).alias("near")).where("id <> near")
+
+
+def customer_master(t: Tables) -> DataFrame:
+    """Every customer with the smallest ``customer_id`` among its likely duplicates, and their number.
+
+    Customers of one city match if their names are equal or one edit apart,
+    ignoring case and surplus white space; matches of matches belong together.
+    """
     name = F.lower(F.regexp_replace(F.regexp_replace("customer_name", r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " "))
     named = t.customers.select("customer_id", F.col("delivery_city_id").alias("city"), name.alias("name"))
     names = named.groupBy("city", "name").agg(F.min("customer_id").alias("id"), F.count("*").alias("customers"))
     names = stored(names, "customer-names")
-    size = F.char_length("name")
-    cuts = names.where("name <> ''").select("city", "id", F.posexplode(F.transform(
-        F.sequence(F.lit(1), size), lambda i: F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, size)))).alias("place", "cut"))
-    replaced = cuts.groupBy("city", "place", "cut").agg(F.collect_set("id").alias("ids")).where(F.size("ids") > 1).select(
-        F.array_min("ids").alias("a"), F.explode("ids").alias("b")).where("a <> b")
-    inserted = cuts.select("city", F.col("cut").alias("name"), F.col("id").alias("a")).join(
-        names.select("city", "name", F.col("id").alias("b")), ["city", "name"]).select("a", "b")
-    groups = components(replaced.unionByName(inserted)).select(F.col("node").alias("id"), F.col("component").alias("master"))
+    groups = components(near_names(names)).select(F.col("node").alias("id"), F.col("component").alias("master"))
     masters = names.join(groups, "id", "left").withColumn("master_customer_id", F.coalesce("master", "id"))
     sizes = masters.groupBy("master_customer_id").agg(F.sum("customers").alias("group_size"))
     return named.join(masters.select("city", "name", "master_customer_id"), [named.city.eqNullSafe(masters.city), named.name.eqNullSafe(masters.name)]).select(

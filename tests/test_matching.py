@@ -71,6 +71,15 @@ def test_likely_duplicates_of_customers(spark):
     assert sorted(map(tuple, got)) == sorted((c, m, size[m]) for c, m in master.items())
 
 
+def test_more_names_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(customers, "TASK_NAMES", 100)
+    names = spark.createDataFrame([(1, f"made up name {i:04}", i) for i in range(200)], "city int, name string, id int")
+    found = customers.near_names(names)
+    rows = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(rows) > 10 and max(r["count"] for r in rows) < 400
+    assert {tuple(x) for x in found.collect()} >= {(i, i - 1) for i in range(1, 200, 10)}
+
+
 def test_chains_of_backorders(spark):
     """A chain of 3,000 orders, shared tails, circles with and without a way in, unknown and own orders as successors."""
     after = {i: i + 1 for i in range(1, 3000)} | {5001: 2500, 5002: 5001}
