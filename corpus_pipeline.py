@@ -44,9 +44,8 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
     A character that a removed string cuts in two is dropped.
     """
-    kept = repeats.remove_repeats(docs, PASSAGE_BYTES).select(F.col("doc_id").alias("_id"), "n_removed", "kept")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
-    return docs.join(kept, docs.doc_id == F.col("_id")).withColumn("text", text).where("text <> ''").withColumn(
+    kept = repeats.remove_repeats(docs, PASSAGE_BYTES).select(F.col("doc_id").alias("_id"), repeats.kept_text().alias("text")).where("text <> ''")
+    return docs.drop("text").join(kept, F.col("doc_id") == F.col("_id")).withColumn(
         "n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

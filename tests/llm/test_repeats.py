@@ -56,3 +56,16 @@ def test_odd_and_empty_tables(spark, odd_docs):
     got = {x.doc_id: (x.n_bytes, x.n_removed, x.n_spans, bytes(x.kept)) for x in repeats.remove_repeats(odd_docs).collect()}
     assert got == brute_force(texts, 400)
     assert repeats.remove_repeats(odd_docs.limit(0)).count() == 0
+
+
+def test_texts_are_shuffled_once(spark, small_docs):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        done = repeats.remove_repeats(small_docs)
+        done.collect()
+        plan = done._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set(name, before)
+    assert "ReusedExchange [doc_id" in plan
