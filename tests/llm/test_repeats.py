@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerline.llm import repeats
+from ledgerline.llm import jobs, repeats
 
 
 def brute_force(texts, length):
@@ -58,6 +58,15 @@ def test_odd_and_empty_tables(spark, odd_docs):
     assert repeats.remove_repeats(odd_docs.limit(0)).count() == 0
 
 
+def test_remaining_text(spark, tmp_path):
+    """The two documents share the last byte of the letter before the passage as well (made-up texts)."""
+    passage = " ".join(f"word{i}" for i in range(70))
+    texts = {1: "left é" + passage, 2: "kept ©" + passage + " end", 3: "alone \ufffd é", 4: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.text for r in jobs.remove_repeated_passages(spark, str(tmp_path)).collect()}
+    assert got == {1: "left ", 2: "kept  end", 3: "alone \ufffd é", 4: ""}
+
+
 def test_texts_are_shuffled_once(spark, small_docs):
     name = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(name)
