@@ -1,4 +1,5 @@
 import math
+import re
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -63,6 +64,20 @@ def test_scores_equal_the_plain_tree(spark, monkeypatch, size):
     assert got[7] < got[0]
 
 
+def test_texts_travel_packed(spark, small_docs):
+    """Texts are packed where they are read; no shuffle carries them row by row."""
+    done = context.score(small_docs, F.lit(True))
+    plan = done._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and not re.search(r"\btext#\d", plan)
+
+
+def test_packed_grams_are_found_again():
+    grams = np.unique(np.random.default_rng(5).integers(0, 2**64, 5000, np.uint64) >> np.repeat(np.arange(0, 50, 10), 1000).astype(np.uint64))
+    for some in (grams, grams[:1], grams[-1:]):
+        assert np.array_equal(context.unpack_sorted(context.pack_sorted(some)), some)
+        assert np.array_equal(context.Places(some).find(some[::-1]), np.arange(len(some))[::-1])
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 25, 1000])
 def test_base_scores_and_odd_rows(spark, odd_docs, monkeypatch, block_bytes):
     monkeypatch.setattr(context, "BLOCK_BYTES", block_bytes)
