order_sales_fact: look up customers on orders, item names after the last shuffle

Symptom: order_sales_fact shuffled about five times what it read.
Evidence: order lines went through four shuffles; one only looked up customers, and the last carried item names and amounts (121 of 261 MB).
Fix: customers join the orders before the lines do; item names and amounts are added once the rows are dealt out by month.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 484 -> 456 s, shuffle 2.29 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 268 -> 403 MB; at 6 GB of input CPU 1997 -> 1613 s, shuffle 16.25 -> 10.67 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.57 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 456 -> 455 s, shuffle 2.19 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 411 -> 537 MB.

@@ -386,8 +386,8 @@ def invoice_sales_fact(spark, tables_dir, target_dir=None, months=None):
 def order_sales_fact(spark, tables_dir, target_dir=None, months=None):
     """Writes the ordered-sales fact table partitioned by month, or only ``months`` of it, and returns it."""
     out = target_dir or new_run_dir(spark, "order-sales-fact")
-    built = facts.order_sales_fact(_t(spark, tables_dir), months)
-    facts.write_by_month(built, out, "order_month", "order_line_id", months)
+    built = facts.order_sales_fact(_t(spark, tables_dir), months, dealt=True)
+    facts.write_by_month(built, out, "order_month", "order_line_id", months, dealt=True)
     return spark.read.parquet(out).select(*built.columns)
 
 

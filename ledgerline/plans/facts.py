@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.functions import line_amount, month_start
@@ -28,6 +28,11 @@ def _month_filter(date_col: str, months: Sequence | None):
     return reduce(or_, [(F.col(date_col) >= F.lit(s)) & (F.col(date_col) < F.add_months(F.lit(s), 1)) for s in starts])
 
 
+def _with_item_names(t: Tables, rows: DataFrame) -> DataFrame:
+    """``rows`` with stock_item_name; the catalogue does not grow with sales, so it is sent to the rows, which stay where they are."""
+    return rows.join(F.broadcast(t.stock_items.select("stock_item_id", "stock_item_name")), "stock_item_id", "left")
+
+
 def invoice_sales_fact(t: Tables, months: Sequence | None = None) -> DataFrame:
     """One row per distinct invoice line of a known invoice, with customer, salesperson and item.
 
@@ -52,8 +57,12 @@ def invoice_sales_fact(t: Tables, months: Sequence | None = None) -> DataFrame:
         "quantity", "unit_price", line_amount(F.col("quantity"), F.col("unit_price")).alias("line_amount"))
 
 
-def order_sales_fact(t: Tables, months: Sequence | None = None) -> DataFrame:
-    """One row per distinct order line of a known order, with customer, city, item and amounts."""
+def order_sales_fact(t: Tables, months: Sequence | None = None, dealt: bool = False) -> DataFrame:
+    """One row per distinct order line of a known order, with customer, city, item and amounts.
+
+    With ``dealt`` the rows come as ``deal_by_month`` deals them out, for
+    ``write_by_month``; this is done before item names and amounts widen them.
+    """
     orders = t.sales_orders.select("order_id", "order_date", "customer_id",
                                    F.col("picking_completed_when").isNotNull().alias("order_is_picked"))
     wanted = _month_filter("order_date", months)
@@ -63,11 +72,14 @@ def order_sales_fact(t: Tables, months: Sequence | None = None) -> DataFrame:
                                  "unit_price")
     if wanted is not None:
         lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
-    rows = (lines.dropDuplicates(["order_line_id"]).join(orders, "order_id", "inner")
-                 .join(t.customers.select("customer_id", "customer_name", "delivery_city_id"), "customer_id", "left")
-                 .join(t.stock_items.select("stock_item_id", "stock_item_name"), "stock_item_id", "left"))
-    return rows.select(
-        "order_line_id", "order_id", "order_date", month_start(F.col("order_date")).alias("order_month"),
+    # Customers meet the orders, not the many more lines.
+    orders = orders.join(t.customers.select("customer_id", "customer_name", "delivery_city_id"), "customer_id", "left")
+    rows = lines.dropDuplicates(["order_line_id"]).join(orders, "order_id", "inner")
+    month = month_start(F.col("order_date"))
+    if dealt:
+        rows = deal_by_month(rows, month, "order_line_id")
+    return _with_item_names(t, rows).select(
+        "order_line_id", "order_id", "order_date", month.alias("order_month"),
         "order_is_picked", "customer_id", "customer_name", "delivery_city_id", "stock_item_id",
         "stock_item_name", "quantity", "picked_quantity", "unit_price",
         line_amount(F.col("quantity"), F.col("unit_price")).alias("line_amount"),
@@ -81,22 +93,30 @@ def invoice_totals(t: Tables) -> DataFrame:
         F.col("units").cast("bigint").alias("units"), "invoice_total")
 
 
+def deal_by_month(df: DataFrame, month: str | Column, order_col: str | None = None) -> DataFrame:
+    """``df`` range partitioned on (``month``, ``order_col``).
+
+    A month larger than one task can handle is split across several tasks,
+    and each task has rows of only a few months.
+    """
+    return df.repartitionByRange(month, *([order_col] if order_col else []))
+
+
 def write_by_month(df: DataFrame, path: str, month_col: str, order_col: str | None = None,
-                   months: Sequence | None = None) -> None:
+                   months: Sequence | None = None, dealt: bool = False) -> None:
     """Write ``df`` partitioned by ``month_col``, replacing only the months present in ``df``.
 
     ``months``, those that ``df`` was built for, are replaced even where ``df``
     has no rows for them: such a month is then empty.
 
-    Rows are range partitioned on (month, ``order_col``) before the write:
-    a month larger than one task can handle is split across several tasks,
-    each task writes files for only a few months, and rows are clustered by
-    ``order_col`` inside each month.
+    Rows pass through ``deal_by_month`` before the write, unless ``dealt`` says
+    that they have: each task then writes files for only a few months, and rows
+    are clustered by ``order_col`` inside each month.
     """
     keys = [month_col] + ([order_col] if order_col else [])
     wanted = sorted({parse_month(m) for m in months or ()})
     written = Observation()
-    (df.repartitionByRange(*keys)
+    ((df if dealt else deal_by_month(df, *keys))
        .sortWithinPartitions(*keys)
        .observe(written, *[F.max(F.col(month_col) == F.lit(m)).alias(str(m)) for m in wanted] or [F.count(F.lit(1)).alias("rows")])
        .write.mode("overwrite")

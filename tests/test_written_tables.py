@@ -1,7 +1,10 @@
 """Jobs that write tables: load checks, month rebuilds and the quarantine split."""
 
+import datetime as dt
+import re
 import shutil
 import tempfile
+from decimal import Decimal as D
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +16,7 @@ from ledgerline.plans import facts
 from ledgerline.sources import Tables, load_tables
 from ledgerline.sources.loader import load_wholesale_tables
 from ledgerline.sources.tables import SCHEMAS, TABLE_NAMES, table_path
+from tests.tables import tables
 
 
 def test_load_writes_distinct_typed_tables_and_reruns(spark, root):
@@ -97,3 +101,42 @@ def test_a_job_goes_on_in_the_folder_it_is_given(spark, root):
     first = sorted(jobs.customer_balance_stream(spark, folder, out).collect())
     assert sorted(jobs.customer_balance_stream(spark, folder, out).collect()) == first and first
     assert {r.batch_id for r in spark.read.parquet(f"{out}/table").select("batch_id").distinct().collect()} == {0}
+
+
+def _shuffled(spark, df):
+    """What each shuffle of ``df`` is dealt by and the columns that it moves, with only hinted broadcasts."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    found = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: (.*)", plan)
+    return [(by, set(re.findall(r"(\w+)#", columns))) for columns, by in found]
+
+
+@pytest.mark.parametrize("name, line, added", [
+    ("order_sales_fact", "order_line_id", {"stock_item_name", "line_amount", "picked_amount"})])
+def test_lines_are_shuffled_three_times_without_names_of_items(spark, root, name, line, added):
+    """To drop repeats, to meet their order or invoice, and to be dealt out by month."""
+    built = getattr(facts, name)(load_tables(spark, f"{root}/sf0.001"), dealt=True)
+    moved = [(by, columns) for by, columns in _shuffled(spark, built) if line in columns]
+    assert len(moved) == 3 and sum("rangepartitioning" in by for by, _ in moved) == 1
+    assert not any(columns & added for _, columns in moved) and added <= set(built.columns)
+
+
+def test_order_sales_with_repeats_and_unknown_keys(spark):
+    line = lambda i, order, item, price: {"order_line_id": i, "order_id": order, "stock_item_id": item, "quantity": 3, "picked_quantity": 2, "unit_price": price}
+    lines = [line(1, 10, 7, D("1.50")), line(2, 10, 99, D("2.00")), line(3, 11, None, None), line(4, 12, 7, D("1.00")), line(5, 77, 7, D("1.00")), line(6, None, 7, D("1.00"))]
+    t = tables(spark, order_lines=lines + lines[:3], stock_items=[{"stock_item_id": 7, "stock_item_name": "mug"}],
+               customers=[{"customer_id": 1, "customer_name": "Ann", "delivery_city_id": 5}],
+               sales_orders=[{"order_id": 10, "customer_id": 1, "order_date": dt.date(2015, 3, 9), "picking_completed_when": dt.datetime(2015, 3, 10)},
+                             {"order_id": 11, "customer_id": 2, "order_date": dt.date(2015, 4, 30)}, {"order_id": 12, "order_date": dt.date(2015, 4, 1)}])
+    out = tempfile.mkdtemp(prefix="fact-")
+    built = facts.order_sales_fact(t, dealt=True)
+    facts.write_by_month(built, out, "order_month", "order_line_id", dealt=True)
+    columns = ["order_line_id", "order_month", "order_is_picked", "customer_name", "delivery_city_id", "stock_item_name", "line_amount", "picked_amount"]
+    want = [(1, dt.date(2015, 3, 1), True, "Ann", 5, "mug", D("4.50"), D("3.00")), (2, dt.date(2015, 3, 1), True, "Ann", 5, None, D("6.00"), D("4.00")),
+            (3, dt.date(2015, 4, 1), False, None, None, None, None, None), (4, dt.date(2015, 4, 1), False, None, None, "mug", D("3.00"), D("2.00"))]
+    for rows in (spark.read.parquet(out), facts.order_sales_fact(t)):
+        assert [tuple(r) for r in rows.select(*columns).orderBy("order_line_id").collect()] == want
