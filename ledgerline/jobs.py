invoice_sales_fact: look up customers on invoices, item names after the last shuffle

Symptom: invoice_sales_fact shuffled about four times what it read.
Evidence: invoice lines went through four shuffles; one only looked up customers, and the last carried item names and amounts (101 of 226 MB).
Fix: customers join the invoices before the lines do; item names and amounts are added once the rows are dealt out by month.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 324 -> 361 s, shuffle 1.95 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 256 -> 336 MB; at 6 GB of input CPU 1609 -> 1275 s, shuffle 14.13 -> 9.53 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.57 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 395 -> 326 s, shuffle 1.87 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 375 -> 470 MB.

@@ -378,8 +378,8 @@ def load_wholesale_tables(spark, tables_dir, target_dir=None):
 def invoice_sales_fact(spark, tables_dir, target_dir=None, months=None):
     """Writes the invoiced-sales fact table partitioned by month, or only ``months`` of it, and returns it."""
     out = target_dir or new_run_dir(spark, "invoice-sales-fact")
-    built = facts.invoice_sales_fact(_t(spark, tables_dir), months)
-    facts.write_by_month(built, out, "invoice_month", "invoice_line_id", months)
+    built = facts.invoice_sales_fact(_t(spark, tables_dir), months, dealt=True)
+    facts.write_by_month(built, out, "invoice_month", "invoice_line_id", months, dealt=True)
     return spark.read.parquet(out).select(*built.columns)
 
 

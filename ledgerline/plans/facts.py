@@ -33,12 +33,15 @@ def _with_item_names(t: Tables, rows: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(t.stock_items.select("stock_item_id", "stock_item_name")), "stock_item_id", "left")
 
 
-def invoice_sales_fact(t: Tables, months: Sequence | None = None) -> DataFrame:
+def invoice_sales_fact(t: Tables, months: Sequence | None = None, dealt: bool = False) -> DataFrame:
     """One row per distinct invoice line of a known invoice, with customer, salesperson and item.
 
     ``months`` (first days or 'YYYY-MM') limits the build to those invoice
     months.  customer_name and stock_item_name are null when unknown;
     line_amount is quantity x unit_price.
+
+    With ``dealt`` the rows come as ``deal_by_month`` deals them out, for
+    ``write_by_month``; this is done before item names and amounts widen them.
     """
     invoices = t.invoices.select("invoice_id", "invoice_date", "customer_id", "salesperson_person_id")
     wanted = _month_filter("invoice_date", months)
@@ -47,12 +50,14 @@ def invoice_sales_fact(t: Tables, months: Sequence | None = None) -> DataFrame:
     lines = t.invoice_lines.select("invoice_line_id", "invoice_id", "stock_item_id", "quantity", "unit_price")
     if wanted is not None:
         lines = lines.join(invoices.select("invoice_id"), "invoice_id", "left_semi")
-    rows = (lines.dropDuplicates(["invoice_line_id"]).join(invoices, "invoice_id", "inner")
-                 .join(t.customers.select("customer_id", "customer_name"), "customer_id", "left")
-                 .join(t.stock_items.select("stock_item_id", "stock_item_name"), "stock_item_id", "left"))
-    return rows.select(
-        "invoice_line_id", "invoice_id", "invoice_date",
-        month_start(F.col("invoice_date")).alias("invoice_month"),
+    # Customers meet the invoices, not the many more lines.
+    invoices = invoices.join(t.customers.select("customer_id", "customer_name"), "customer_id", "left")
+    rows = lines.dropDuplicates(["invoice_line_id"]).join(invoices, "invoice_id", "inner")
+    month = month_start(F.col("invoice_date"))
+    if dealt:
+        rows = deal_by_month(rows, month, "invoice_line_id")
+    return _with_item_names(t, rows).select(
+        "invoice_line_id", "invoice_id", "invoice_date", month.alias("invoice_month"),
         "customer_id", "customer_name", "salesperson_person_id", "stock_item_id", "stock_item_name",
         "quantity", "unit_price", line_amount(F.col("quantity"), F.col("unit_price")).alias("line_amount"))
 

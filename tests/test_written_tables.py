@@ -116,7 +116,8 @@ def _shuffled(spark, df):
 
 
 @pytest.mark.parametrize("name, line, added", [
-    ("order_sales_fact", "order_line_id", {"stock_item_name", "line_amount", "picked_amount"})])
+    ("order_sales_fact", "order_line_id", {"stock_item_name", "line_amount", "picked_amount"}),
+    ("invoice_sales_fact", "invoice_line_id", {"stock_item_name", "line_amount"})])
 def test_lines_are_shuffled_three_times_without_names_of_items(spark, root, name, line, added):
     """To drop repeats, to meet their order or invoice, and to be dealt out by month."""
     built = getattr(facts, name)(load_tables(spark, f"{root}/sf0.001"), dealt=True)
@@ -140,3 +141,19 @@ def test_order_sales_with_repeats_and_unknown_keys(spark):
             (3, dt.date(2015, 4, 1), False, None, None, None, None, None), (4, dt.date(2015, 4, 1), False, None, None, "mug", D("3.00"), D("2.00"))]
     for rows in (spark.read.parquet(out), facts.order_sales_fact(t)):
         assert [tuple(r) for r in rows.select(*columns).orderBy("order_line_id").collect()] == want
+
+
+def test_invoice_sales_with_repeats_and_unknown_keys(spark):
+    line = lambda i, invoice, item, price: {"invoice_line_id": i, "invoice_id": invoice, "stock_item_id": item, "quantity": 3, "unit_price": price}
+    lines = [line(1, 10, 7, D("1.50")), line(2, 10, 99, D("2.00")), line(3, 11, None, None), line(4, 12, 7, D("1.00")), line(5, 77, 7, D("1.00")), line(6, None, 7, D("1.00"))]
+    t = tables(spark, invoice_lines=lines + lines[:3], stock_items=[{"stock_item_id": 7, "stock_item_name": "mug"}], customers=[{"customer_id": 1, "customer_name": "Ann"}],
+               invoices=[{"invoice_id": 10, "customer_id": 1, "salesperson_person_id": 4, "invoice_date": dt.date(2015, 3, 9)},
+                         {"invoice_id": 11, "customer_id": 2, "invoice_date": dt.date(2015, 4, 30)}, {"invoice_id": 12, "invoice_date": dt.date(2015, 4, 1)}])
+    out = tempfile.mkdtemp(prefix="fact-")
+    built = facts.invoice_sales_fact(t, dealt=True)
+    facts.write_by_month(built, out, "invoice_month", "invoice_line_id", dealt=True)
+    columns = ["invoice_line_id", "invoice_month", "customer_name", "salesperson_person_id", "stock_item_name", "line_amount"]
+    want = [(1, dt.date(2015, 3, 1), "Ann", 4, "mug", D("4.50")), (2, dt.date(2015, 3, 1), "Ann", 4, None, D("6.00")),
+            (3, dt.date(2015, 4, 1), None, None, None, None), (4, dt.date(2015, 4, 1), None, None, "mug", D("3.00"))]
+    for rows in (spark.read.parquet(out), facts.invoice_sales_fact(t)):
+        assert [tuple(r) for r in rows.select(*columns).orderBy("invoice_line_id").collect()] == want
