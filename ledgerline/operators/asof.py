payment_allocation: line up charges and payments once, match both in one pass

Symptom: payment_allocation shuffled more than ten times what it read.
Evidence: running sums were made apart for charges and payments, and all of it twice, once for each of two matching passes over the same rows.
Fix: one running sum by customer and kind, stored once; match_nearest can now match the rows of both tables in one pass.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 601 -> 349 s, shuffle 2.63 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.88 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 2072 -> 1024 s, shuffle 16.08 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 5.30 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 573 -> 322 s, shuffle 2.43 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.84 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -16,13 +16,19 @@ from ledgerline.session import stored
 
 
 def match_nearest(left: DataFrame, right: DataFrame, key: str, at: str, later: bool = False,
-                  or_equal: bool = True) -> DataFrame:
+                  or_equal: bool = True, both: bool = False) -> DataFrame:
     """Every row of ``left`` with ``match``, the row of ``right`` (a struct) nearest to it.
 
     Candidates have the same ``key`` and an ``at`` before the left row's, or
     after it with ``later``; ``or_equal`` also takes an equal one.  ``right``
     has one row for each ``key`` and ``at``.  ``match`` is null if there is no
     candidate; null keys match nothing.
+
+    With ``both``, the rows of ``right`` are matched in the same pass too: every
+    row of either table gives a row with the structs ``left`` and ``match``, one
+    of them its own, the other the nearest.  Two rows with an equal ``at`` are
+    matched from one side only: from the left with ``or_equal``, else from the
+    right.  ``left`` then also has one row for each ``key`` and ``at``.
     """
     right = right.where(F.col(key).isNotNull() & F.col(at).isNotNull())
     own, other = F.struct(*[F.col(c) for c in left.columns]), F.struct(*[F.col(c) for c in right.columns])
@@ -34,10 +40,14 @@ def match_nearest(left: DataFrame, right: DataFrame, key: str, at: str, later: b
 
     inside = Window.partitionBy("_range", "_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nearest = F.min_by if later else F.max_by
-    ends = ranges.groupBy("_key", "_range").agg(nearest("match", F.when(F.col("match").isNotNull(), F.col("_at"))).alias("_end"))
+    looked_up = ["_left", "match"] if both else ["match"]
+    ends = ranges.groupBy("_key", "_range").agg(*[nearest(c, F.when(F.col(c).isNotNull(), F.col("_at"))).alias(c) for c in looked_up])
     before = Window.partitionBy("_key").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only keys that span several ranges have such rows: fewer rows than there are ranges.
-    handed_on = ends.select("_key", "_range", F.last("_end", ignorenulls=True).over(before).alias("_before")).where("_before is not null")
-    found = ranges.withColumn("match", F.last("match", ignorenulls=True).over(inside)).where("_left is not null")
-    return found.join(F.broadcast(handed_on), ["_key", "_range"], "left").select(
-        "_left.*", F.coalesce("match", "_before").alias("match"))
+    handed_on = ends.select("_key", "_range", *[F.last(c, ignorenulls=True).over(before).alias(f"{c}_before") for c in looked_up]).where(
+        " or ".join(f"{c}_before is not null" for c in looked_up))
+    found = ranges.withColumns({c: F.last(c, ignorenulls=True).over(inside) for c in looked_up})
+    if not both:
+        found = found.where("_left is not null")
+    found = found.join(F.broadcast(handed_on), ["_key", "_range"], "left").withColumns({c: F.coalesce(c, f"{c}_before") for c in looked_up})
+    return found.select(F.col("_left").alias("left"), "match") if both else found.select("_left.*", "match")

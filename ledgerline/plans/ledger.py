@@ -9,6 +9,7 @@ from ledgerline.functions import month_start
 from ledgerline.operators.asof import match_nearest
 from ledgerline.operators.running import running_sum_within
 from ledgerline.plans.common import distinct_transactions
+from ledgerline.session import stored
 from ledgerline.sources import Tables
 
 
@@ -22,22 +23,19 @@ def payment_allocation(t: Tables) -> DataFrame:
     overlap is found by looking up one of the two ends, without comparing all
     pairs.  Money left over on either side gives no row.
     """
-    rows = distinct_transactions(t, "customer_id", "transaction_date", "transaction_amount")
-
-    def stretches(name: str, wanted, amount) -> DataFrame:
-        own = rows.where(wanted).select(F.col("customer_transaction_id").alias(f"{name}_id"), "customer_id", "transaction_date", amount.alias("amount"))
-        summed = running_sum_within(own, ["customer_id"], "transaction_date", [f"{name}_id"], "amount", "upto")
-        return summed.select(f"{name}_id", "customer_id", (F.col("upto") - F.col("amount")).alias(f"{name}_from"), "upto", F.col("upto").alias(f"{name}_upto"))
-
-    charges = stretches("charge", F.col("transaction_amount") > 0, F.col("transaction_amount"))
-    payments = stretches("payment", F.col("transaction_amount") < 0, -F.col("transaction_amount"))
-    pairs = match_nearest(charges, payments, "customer_id", "upto", later=True).select(
-        "customer_id", "charge_id", "charge_from", "charge_upto", "match.payment_id", "match.payment_from", "match.payment_upto")
-    pairs = pairs.unionByName(match_nearest(payments, charges, "customer_id", "upto", later=True, or_equal=False).select(
-        "customer_id", "match.charge_id", "match.charge_from", "match.charge_upto", "payment_id", "payment_from", "payment_upto"))
-    shared = F.least("charge_upto", "payment_upto") - F.greatest("charge_from", "payment_from")
-    return pairs.where("charge_id is not null and payment_id is not null").select(
-        "charge_id", "payment_id", "customer_id", shared.cast("decimal(18,2)").alias("amount")).where("amount > 0")
+    rows = distinct_transactions(t, "customer_id", "transaction_date", "transaction_amount") \
+        .where("customer_id is not null and transaction_amount <> 0") \
+        .select("customer_transaction_id", "customer_id", "transaction_date",
+                (F.col("transaction_amount") > 0).alias("is_charge"), F.abs("transaction_amount").alias("amount"))
+    stretches = stored(running_sum_within(
+        rows, ["customer_id", "is_charge"], "transaction_date", ["customer_transaction_id"], "amount", "upto")
+        .select("customer_transaction_id", "customer_id", "is_charge", "amount", "upto"), "payment-stretches")
+    charges, payments = stretches.where("is_charge").drop("is_charge"), stretches.where("not is_charge").drop("is_charge")
+    charge, payment = (lambda c: F.col(f"left.{c}")), (lambda c: F.col(f"match.{c}"))
+    shared = F.least(charge("upto"), payment("upto")) - F.greatest(charge("upto") - charge("amount"), payment("upto") - payment("amount"))
+    return match_nearest(charges, payments, "customer_id", "upto", later=True, both=True).where("left is not null and match is not null").select(
+        charge("customer_transaction_id").alias("charge_id"), payment("customer_transaction_id").alias("payment_id"),
+        charge("customer_id").alias("customer_id"), shared.cast("decimal(18,2)").alias("amount")).where("amount > 0")
 
 
 def customer_statements(t: Tables) -> DataFrame:

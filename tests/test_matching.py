@@ -31,6 +31,19 @@ def test_nearest_match_with_a_hot_key(spark, later, or_equal):
     assert got == {i: nearest(k, at) for i, k, at in left}
 
 
+@pytest.mark.parametrize("later", [False, True])
+@pytest.mark.parametrize("or_equal", [False, True])
+def test_both_tables_are_matched_in_one_pass(spark, later, or_equal):
+    """As by two passes; of two rows at the same place only one finds the other."""
+    r = random.Random(5)
+    side = lambda n: spark.createDataFrame(sorted({(r.choice([1] * 8 + [2, 3]), r.randrange(400)) for _ in range(n)}), "k int, at int").repartition(5)
+    a, b = side(300), side(60)
+    once = lambda left, right, equal: [((x.k, x["at"]), x.match and tuple(x.match)) for x in match_nearest(left, right, "k", "at", later, equal).collect()]
+    want = once(a, b, or_equal) + [(match, own) for own, match in once(b, a, not or_equal)]
+    got = match_nearest(a, b, "k", "at", later, or_equal, both=True).collect()
+    assert sorted(((x.left and tuple(x.left), x.match and tuple(x.match)) for x in got), key=str) == sorted(want, key=str)
+
+
 def test_payments_settle_charges_cent_by_cent(spark):
     """One customer holds most rows; payments before charges, equal sums and leftovers occur."""
     r = random.Random(8)
@@ -46,6 +59,13 @@ def test_payments_settle_charges_cent_by_cent(spark):
     assert {(x.charge_id, x.payment_id): int(x.amount * 100) for x in got} == want and len(got) == len(want)
 
 
+def test_payments_of_unknown_customers_days_and_amounts(spark):
+    row = lambda i, customer, day, amount: {"customer_transaction_id": i, "customer_id": customer, "transaction_date": day and dt.date(2015, 1, day), "transaction_amount": amount and D(amount)}
+    rows = [row(1, 1, 5, "3.00"), row(2, 1, None, "2.00"), row(3, 1, 1, "-4.00"), row(4, 1, 2, None), row(5, 1, 3, "0.00"), row(6, None, 1, "5.00"), row(7, None, 2, "-5.00"), row(8, 2, 1, "1.00")]
+    got = ledger.payment_allocation(tables(spark, customer_transactions=rows + rows)).collect()
+    assert sorted(map(tuple, got)) == [(1, 3, 1, D("2.00")), (2, 3, 1, D("2.00"))]  # without a day comes first
+
+
 def test_likely_duplicates_of_customers(spark):
     r = random.Random(6)
     names = ["".join(r.choices("ab é", k=r.randint(0, 5))) for _ in range(150)] + ["Tailspin  Toys", " tailspin toys", "TAILSPIN TOY", "Tailspin Töys"]
