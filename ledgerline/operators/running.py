payment_allocation: join running sums to the rows where they are

Symptom: payment_allocation still shuffled all transactions a second time within the running sums.
Evidence: the join of rows and sums compared keys null-safely, which Spark cannot match with how the rows are already dealt out.
Fix: running_sum_within takes null_keys=False, for plain join keys; payments of unknown customers settle nothing and are dropped before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 601 -> 349 s, shuffle 2.63 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.88 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 2072 -> 1024 s, shuffle 16.08 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 5.30 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 573 -> 322 s, shuffle 2.43 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.84 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -26,7 +26,7 @@ def cumulative_by_period(totals: DataFrame, period_col: str, value_col: str,
 
 
 def running_sum_within(df: DataFrame, partition_cols: Sequence[str], bucket_col: str,
-                       order_cols: Sequence[str], value_col: str, out_col: str) -> DataFrame:
+                       order_cols: Sequence[str], value_col: str, out_col: str, null_keys: bool = True) -> DataFrame:
     """Running sum per partition in the order (bucket_col, *order_cols).
 
     The sum of earlier buckets comes from one row per (partition, bucket),
@@ -34,6 +34,10 @@ def running_sum_within(df: DataFrame, partition_cols: Sequence[str], bucket_col:
     (partition, bucket).  A partition key that holds a large share of rows is
     thus split over its buckets.  Null values add nothing; the sum over no
     value is 0.
+
+    Rows with a null partition value form a partition of their own.  Where
+    there are none, ``null_keys=False`` spares a shuffle of all rows: they are
+    then joined to the sums by the keys that they are already dealt by.
     """
     keys = [*partition_cols, bucket_col]
     bucket_totals = df.groupBy(*keys).agg(F.coalesce(F.sum(value_col), F.lit(0)).alias("_bucket_total"))
@@ -45,8 +49,12 @@ def running_sum_within(df: DataFrame, partition_cols: Sequence[str], bucket_col:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = df.withColumn("_inside", F.coalesce(F.sum(value_col).over(inside), F.lit(0)))
     total_type = bucket_totals.schema["_bucket_total"].dataType
-    # Null-safe keys: a row with a null partition or bucket value still finds its offset.
-    joined = within.join(offsets, [within[k].eqNullSafe(offsets[k]) for k in keys], "inner") \
-        .select(within["*"], offsets["_before"])
+    if null_keys:
+        # Null-safe keys: a row with a null partition or bucket value still finds its offset.
+        joined = within.join(offsets, [within[k].eqNullSafe(offsets[k]) for k in keys], "inner") \
+            .select(within["*"], offsets["_before"])
+    else:
+        # A null bucket comes first, so there is nothing before it.
+        joined = within.join(offsets, keys, "left").fillna(0, ["_before"]).select(*within.columns, "_before")
     return (joined.withColumn(out_col, (F.col("_before") + F.col("_inside")).cast(total_type))
                   .drop("_before", "_inside"))

@@ -28,7 +28,7 @@ def payment_allocation(t: Tables) -> DataFrame:
         .select("customer_transaction_id", "customer_id", "transaction_date",
                 (F.col("transaction_amount") > 0).alias("is_charge"), F.abs("transaction_amount").alias("amount"))
     stretches = stored(running_sum_within(
-        rows, ["customer_id", "is_charge"], "transaction_date", ["customer_transaction_id"], "amount", "upto")
+        rows, ["customer_id", "is_charge"], "transaction_date", ["customer_transaction_id"], "amount", "upto", null_keys=False)
         .select("customer_transaction_id", "customer_id", "is_charge", "amount", "upto"), "payment-stretches")
     charges, payments = stretches.where("is_charge").drop("is_charge"), stretches.where("not is_charge").drop("is_charge")
     charge, payment = (lambda c: F.col(f"left.{c}")), (lambda c: F.col(f"match.{c}"))

@@ -1,11 +1,13 @@
 """Equivalences, determinism under repartitioning, plan shapes and sink idempotency."""
 
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
+from ledgerline.operators.running import running_sum_within
 from ledgerline.plans import people, sales
 from ledgerline.sources import Tables, load_tables
 from ledgerline.sources.tables import TABLE_NAMES
@@ -100,6 +102,15 @@ def test_running_balance_windows_are_split_by_customer(spark, root):
     assert any("transaction_date" in line.split("], [", 1)[1] for line in windows)
 
 
+def test_running_sums_without_null_keys_shuffle_the_rows_once(spark):
+    """The sums are the same, also of rows without a bucket or a value."""
+    rows = spark.createDataFrame([(i, i % 3, i % 7 or None, i * i % 11 - 4 if i % 5 else None) for i in range(200)], "id int, k int, day int, value int")
+    summed = [running_sum_within(rows, ["k"], "day", ["id"], "value", "upto", null_keys) for null_keys in (True, False)]
+    plans = [spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted") for df in summed]
+    assert as_multiset(summed[0].collect()) == as_multiset(summed[1].collect())
+    assert [len(re.findall(r"\) Exchange\nInput \[\d+\]: \[id#", plan)) for plan in plans] == [2, 1]
+
+
 @pytest.mark.parametrize("name", ["customer_top_price_levels", "customer_top_item_prices"])
 def test_dearest_purchases_read_the_lines_once(spark, root, name):
     plan = _plan(getattr(jobs, name)(spark, f"{root}/sf0.001"))
